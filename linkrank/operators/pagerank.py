@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from linkrank.operators.links import link_edges
 from linkrank.session import ensure_checkpoint_dir
 
 BETA = 0.85
@@ -76,7 +75,9 @@ def prepare_graph(
         F.count("src").alias("n"), F.coalesce(F.sum(F.size("dsts")), F.lit(0)).alias("e")
     ).first()
     n, entries = int(totals["n"]), int(totals["e"])
-    edges = link_edges(links).select("src", "dst", "out_degree")
+    edges = links.select(
+        "src", F.size("dsts").cast("int").alias("out_degree"), F.explode("dsts").alias("dst")
+    )
     sources = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
     # Any source above the threshold is hot; since degrees sum to `entries`,
     # at most max_hot_sources sources can exceed it.
