@@ -9,12 +9,18 @@ bounded outputs (top-k lists) are formatted, through an Arrow-batched UDF.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's functions to Python workers by value, so the UDFs work
+# even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def java_double_text(x: float) -> str:
     """``Double.toString`` layout with Python's shortest round-trip digits."""

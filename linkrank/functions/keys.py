@@ -10,13 +10,19 @@ built-in.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's functions to Python workers by value, so the UDFs work
+# even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEPARATORS = r"[\s\p{Z}_]+"
 
 
