@@ -45,7 +45,7 @@ def test_converged_taxation(links):
     r = np.full(len(ids), 1.0 / n)
     for _ in range(2000):
         r = 0.85 * w @ r + (1.0 - 0.85) / n
-    got = _got(CV.converged_taxation(links, tol=1e-10))
+    got = _got(CV.converged_taxation(links))
     assert set(got) == set(ids)
     for v in ids:
         assert got[v] == pytest.approx(r[ix[v]], rel=1e-8)
@@ -88,7 +88,7 @@ def test_hits(links):
         a /= a.sum()
         h = e @ a
         h /= h.sum()
-    got = {r.id: (r.hub, r.authority) for r in T.hits(links, tol=1e-7).collect()}
+    got = {r.id: (r.hub, r.authority) for r in T.hits(links).collect()}
     for v in ids:
         assert got[v][0] == pytest.approx(h[ix[v]], rel=1e-4, abs=1e-12)
         assert got[v][1] == pytest.approx(a[ix[v]], rel=1e-4, abs=1e-12)
