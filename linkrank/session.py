@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,3 +48,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared folder."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame written once as a table in the shared folder and read back.
+
+    Cuts the lineage like a reliable checkpoint, but as compressed columns
+    that any executor can read again after another one is lost.
+    """
+    folder = new_run_dir(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
