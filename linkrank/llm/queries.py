@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import passages
+from linkrank.llm import packing, passages, token_store
 from linkrank.llm.near_copies import near_copy_groups
+from linkrank.session import new_run_dir
 from linkrank.sources.tables import read_table
 
 
@@ -21,3 +24,21 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent, directly or through others."""
     groups = near_copy_groups(read_table(spark, tables_dir, "documents"), words=3, percent=85)
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie when all are packed into sequences of 2048."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return pieces.withColumnRenamed("id", "doc_id")
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and checksums of all documents' token ids, read back from a store written for them."""
+    path = new_run_dir(spark, "tokens")
+    token_store.write_token_store(read_table(spark, tables_dir, "documents"), path, tokenizer("byte_bpe_50k.json"))
+    return token_store.read_token_store(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
