@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import packing, passages, token_store
+from linkrank.llm import language, metric_tree, packing, passages, pieces, quality, token_store, urls
 from linkrank.llm.near_copies import near_copy_groups
+from linkrank.llm.vector_copies import vector_copy_groups
 from linkrank.session import new_run_dir
 from linkrank.sources.tables import read_table
 
@@ -42,3 +43,51 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, directly or through others."""
+    return vector_copy_groups(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = language.learn_languages(docs.where(~held_out))
+    return language.with_language(docs.select("doc_id", "text"), network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good, from its text and from its source's documents in its language."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    classifier = quality.learn_quality(docs, read_table(spark, tables_dir, "labels"))
+    judged = quality.with_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+    return judged.drop("text").withColumn("kept", F.col("quality") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows of highest integer inner product for every fiftieth vector."""
+    found = metric_tree.highest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+#: Hosts and paths that are decided by hand.
+URL_RULES = [
+    urls.Rule(urls.BLOCK, "net", "/"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or else by its looks."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text spelled out from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = tokenizer("piece_bpe_32k.model")
+    return pieces.decode(pieces.encode(docs, model).drop("text"), model)

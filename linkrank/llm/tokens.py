@@ -9,6 +9,7 @@ and again.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -44,26 +45,32 @@ class _Codes(dict):
         return code
 
 
-class Encoder:
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+class PartEncoder:
+    """Encodes texts from the ids of their parts, which ``ids_of`` finds once for each distinct part."""
+
+    def __init__(self) -> None:
         self._forget()
 
+    def parts(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def ids_of(self, parts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.codes = _Codes()
         self.pool = np.zeros(1 << 16, np.uint32)
         self.bounds = np.zeros(1 << 16, np.int64)
         self.known = 0
 
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, ``end`` after each text, and the texts' bounds in them.  A null is an empty text."""
+    def encode(self, texts: list[str | None], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, after each text ``end`` if given, and the texts' bounds in them.  A null is an empty text."""
         if len(self.codes) > MOST_PARTS:
             self._forget()
         stop = self.codes[""]  # no part of a text is empty
         codes, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            parts = PART.findall(text) if text else []
+            parts = self.parts(text) if text else []
             codes.append(np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts)))
             codes.append(np.array([stop]))
             counts[i] = len(parts) + 1
@@ -74,14 +81,15 @@ class Encoder:
         places = np.repeat(self.bounds[code] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         return self.pool[places], np.append(0, np.append(0, ends)[np.cumsum(counts)])
 
-    def _learn(self, end: int) -> None:
+    def _learn(self, end: int | None) -> None:
         new = list(self.codes)[self.known :] if len(self.codes) > self.known else []
         if not new:
             return
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        if not self.known:
-            ids[0] = [end]
-        flat = np.fromiter((i for x in ids for i in x), np.uint32)
+        if self.known:
+            ids = self.ids_of(new)
+        else:
+            ids = [[] if end is None else [end], *self.ids_of(new[1:])]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
         last = int(self.bounds[self.known])
         bounds = last + np.cumsum([len(x) for x in ids])
         self.pool = _grown(self.pool, last + len(flat))
@@ -91,6 +99,21 @@ class Encoder:
         self.known = len(self.codes)
 
 
+class Encoder(PartEncoder):
+    """For a tokenizer of the tokenizers library, given as its file's text."""
+
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+
+    def parts(self, text: str) -> list[str]:
+        return PART.findall(text)
+
+    def ids_of(self, parts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+
 def _grown(array: np.ndarray, size: int) -> np.ndarray:
     if size <= len(array):
         return array
