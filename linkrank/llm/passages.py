@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.words import WORD_BASE, Block, mixed, span_hashes, word_blocks
+from linkrank.session import stored
 
 #: Words in the groups that anchor a window.
 GROUP = 12
@@ -48,11 +49,15 @@ def cut_repeated_passages(
     """
     if window < GROUP:
         raise ValueError(f"window must be at least {GROUP} words")
-    keyed = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("version")
-    ).where("id is not null and text is not null")
-    bits, width = _repeated_cells(keyed, window, most_cells)
-    windows = keyed.mapInArrow(
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(F.col(text_col)).alias("version"),
+    )
+    copies = _whole_copies(docs, id_col, text_col)
+    bits, width = _repeated_cells(docs.select(F.col(text_col).alias("text")).where("text is not null"), window, most_cells)
+    own = rows.join(copies, ["id", "version"], "left_anti").select("id", "version", F.col("row")[text_col].alias("text"))
+    windows = own.where("id is not null and text is not null").mapInArrow(
         _candidates(window, bits, width), "h1 long, h2 long, id long, version long, start int"
     )
     firsts = (
@@ -64,13 +69,8 @@ def cut_repeated_passages(
         .groupBy("id", "version")
         .agg(F.collect_list("start").alias("starts"))
     )
-    cut = _cutter(window)
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.col(id_col).cast("long").alias("id"),
-        F.xxhash64(F.col(text_col)).alias("version"),
-    )
-    joined = rows.join(found, ["id", "version"], "left").select("row", cut(F.col("row")[text_col], "starts").alias("cut"))
+    marked = rows.join(found, ["id", "version"], "left").join(copies.withColumn("copy", F.lit(True)), ["id", "version"], "left")
+    joined = marked.select("row", _cutter(window)(F.col("row")[text_col], "starts", F.coalesce("copy", F.lit(False))).alias("cut"))
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     return joined.select(
         *[(F.when(F.col("row")[c].isNotNull(), F.col("cut.text")) if c == text_col else F.col("row")[c]).alias(c) for c in kept],
@@ -79,6 +79,20 @@ def cut_repeated_passages(
     )
 
 
+def _whole_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, version`` of rows whose whole text a smaller id has too.
+
+    All their windows are repeated and none is a first one, so they need not
+    be looked at again.
+    """
+    digests = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("version"), F.xxhash64(F.lit(1), F.col(text_col)).alias("check")
+    )
+    digests = stored(digests, "digests")
+    heads = digests.groupBy("version", "check").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
+    return stored(digests.join(heads, ["version", "check"]).where("id > head").select("id", "version").distinct(), "copies")
+
+
 def anchors(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First words of the block's windows, and each window's anchor."""
     runs = block.runs(window)
@@ -95,12 +109,12 @@ def anchors(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cells(values: np.ndarray, row: int, width: int) -> np.ndarray:
-    return (mixed(values + np.uint64(row + 1) * np.uint64(_SECOND_BASE)) & np.uint64(width - 1)).astype(np.int64)
+    return (mixed(values + np.uint64((row + 1) * _SECOND_BASE % 2**64)) & np.uint64(width - 1)).astype(np.int64)
 
 
-def _repeated_cells(keyed: DataFrame, window: int, most_cells: int):
+def _repeated_cells(texts: DataFrame, window: int, most_cells: int):
     """The merged sketch: a broadcast bit array for each row, and its width."""
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = 1 << 15
     while width < min(size // 16, most_cells):
         width *= 2
@@ -115,8 +129,7 @@ def _repeated_cells(keyed: DataFrame, window: int, most_cells: int):
                     yield pa.record_batch({"cell": found, "times": times})
 
     merged = (
-        keyed.select("text")
-        .mapInArrow(count, "cell long, times long")
+        texts.mapInArrow(count, "cell long, times long")
         .groupBy("cell")
         .agg(F.sum("times").alias("times"))
         .where("times > 1")
@@ -126,7 +139,7 @@ def _repeated_cells(keyed: DataFrame, window: int, most_cells: int):
     bits = np.zeros(DEPTH * width // 8, np.uint8)
     for bucket, part in merged.toLocalIterator():
         bits[4096 * (bucket - 1) : 4096 * bucket] = np.frombuffer(bytes(part), np.uint8)
-    return keyed.sparkSession.sparkContext.broadcast(bits), width
+    return texts.sparkSession.sparkContext.broadcast(bits), width
 
 
 def _candidates(window: int, bits, width: int):
@@ -157,9 +170,10 @@ def _candidates(window: int, bits, width: int):
 
 def _cutter(window: int):
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, starts: pa.Array, copies: pa.Array) -> pa.Array:
         parts, words, removed = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         lengths = np.diff(starts.offsets.to_numpy())
+        copied = copies.to_numpy(zero_copy_only=False)
         owner, flat = np.repeat(np.arange(len(texts)), lengths), starts.flatten().to_numpy()
         for block in word_blocks(texts):
             here = slice(*np.searchsorted(owner, [block.first, block.first + block.texts]))
@@ -167,9 +181,9 @@ def _cutter(window: int):
             change = np.zeros(len(block.row) + window + 1, np.int64)
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
-            gone = np.cumsum(change)[: len(block.row)] > 0
             rows = slice(block.first, block.first + block.texts)
             words[rows] = np.bincount(block.row, minlength=block.texts)
+            gone = (np.cumsum(change)[: len(block.row)] > 0) | (copied[rows] & (words[rows] >= window))[block.row]
             removed[rows] = np.bincount(block.row[gone], minlength=block.texts)
             # A cut word takes the space after it along, up to the next word or the end of its text.
             until = np.minimum(np.append(block.starts[1:], len(block.data)), block.offsets[block.row + 1])
