@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,17 @@ ROWS = 256
 
 @dataclass
 class Pieces:
-    """A model's pieces: id and cost by string, ids of single bytes, and the bytes that each id stands for."""
+    """A model's pieces: id and cost by string, ids of single bytes, and the bytes that each id stands for.
+
+    ``begun`` has every beginning of a piece: its cost, or infinity if it is none itself.
+    """
 
     ids: dict[str, int]
     costs: dict[str, float]
     single: list[int]
     spelled: list[bytes]
+    longest: int
+    begun: dict[str, float]
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -56,27 +62,27 @@ class Pieces:
             spelled[i] = bytes([byte])
         for piece, i in ids.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
-        return cls(ids, {piece: -model.get_score(i) for piece, i in ids.items()}, single, spelled)
-
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.ids), default=1)
+        costs = {piece: -model.get_score(i) for piece, i in ids.items()}
+        begun = {piece[:n]: inf for piece in ids for n in range(1, len(piece))} | costs
+        return cls(ids, costs, single, spelled, max(map(len, ids), default=1), begun)
 
     def path(self, word: str) -> list[int]:
         """Where the pieces of a word begin and end: the lattice and its fold for one word."""
-        edges = []
-        for start in range(len(word) - 1):
-            for end in range(start + 2, min(len(word), start + self.longest) + 1):
-                cost = self.costs.get(word[start:end])
-                if cost is not None:
+        edges, size, cost_of = [], len(word), self.begun.get
+        for start in range(size - 1):
+            for end in range(start + 2, size + 1):
+                cost = cost_of(word[start:end])
+                if cost is None:
+                    break
+                if cost < inf:
                     edges.append((cost, end, -start))
-        following = list(range(1, len(word) + 1)) + [0]
+        following = list(range(1, size + 1)) + [0]
         for _, end, start in sorted(edges):
             middle = following[-start]
-            if 0 < middle < len(word) and following[middle] == end:
+            if 0 < middle < size and following[middle] == end:
                 following[-start], following[middle] = end, 0
         cuts = [0]
-        while cuts[-1] < len(word):
+        while cuts[-1] < size:
             cuts.append(following[cuts[-1]])
         return cuts
 

@@ -38,10 +38,14 @@ def sent(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 class _Codes(dict):
-    """Numbers new parts in the order they come."""
+    """Numbers new parts in the order they come, and lists them."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
 
     def __missing__(self, part: str) -> int:
         self[part] = code = len(self)
+        self.new.append(part)
         return code
 
 
@@ -82,7 +86,7 @@ class PartEncoder:
         return self.pool[places], np.append(0, np.append(0, ends)[np.cumsum(counts)])
 
     def _learn(self, end: int | None) -> None:
-        new = list(self.codes)[self.known :] if len(self.codes) > self.known else []
+        new, self.codes.new = self.codes.new, []
         if not new:
             return
         if self.known:
