@@ -10,9 +10,9 @@ Layout is loose and numbers are strict:
 * every number is a base-10 signed 64-bit integer with an optional sign and
   leading zeros, ASCII digits only.
 
-A line that breaks these rules must fail a ranking job, so the parsed source
-column carries ``raise_error`` for the whole line: any plan that reads the
-source validates the line, and the line count ``N`` is taken over it.
+A line that breaks these rules must fail a ranking job.  ``checked`` is a
+filter condition for that: it passes every good line and fails on a bad one,
+and unlike a column no plan leaves it out.
 """
 
 from __future__ import annotations
@@ -60,14 +60,16 @@ def problem(value: Column) -> Column:
     )
 
 
-def parsed_source(value: Column) -> Column:
-    """The line's source id; evaluating it fails the job on a bad line."""
+def checked(value: Column) -> Column:
+    """True for a line that parses; evaluating it fails the job on any other."""
     reason = problem(value)
-    return F.when(
-        reason.isNull(), source_text(value).try_cast("bigint")
-    ).otherwise(
-        F.raise_error(F.concat(F.lit("unparsable link line ("), reason, F.lit("): "), value))
-    ).cast("bigint")
+    complaint = F.concat(F.lit("unparsable link line ("), reason, F.lit("): "), value)
+    return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(complaint).cast("boolean"))
+
+
+def parsed_source(value: Column) -> Column:
+    """The line's source id, null if it has none."""
+    return source_text(value).try_cast("bigint")
 
 
 def parsed_destinations(value: Column) -> Column:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.parsing import parsed_destinations, parsed_source, problem
+from linkrank.functions.parsing import checked, parsed_destinations, parsed_source, problem
 
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """``(file, line, value)`` to ``(file, line, src, dsts)``, one row per line.
 
     Lines are never merged: a source written on two lines keeps two rows.
-    Reading ``src`` fails the job on an unparsable line.
+    An unparsable line fails every job over the result, even a bare count.
     """
-    return lines.select(
+    return lines.where(checked(F.col("value"))).select(
         "file",
         "line",
         parsed_source(F.col("value")).alias("src"),
@@ -53,8 +53,8 @@ def link_edges(links: DataFrame) -> DataFrame:
 
 
 def page_count(links: DataFrame) -> int:
-    """N, the number of link lines; counting the parsed source validates every line."""
-    return int(links.agg(F.count("src")).first()[0])
+    """N, the number of link lines."""
+    return links.count()
 
 
 def graph_pages(links: DataFrame) -> DataFrame:

@@ -219,8 +219,10 @@ def rank_job_restart(
     links = parse_links(spark.read.parquet(links_path))
     titles = number_titles(spark.read.parquet(titles_path))
     saved_rows = complete_attempts(spark, os.path.join(run_state, "result-rows-*"))
-    if path_exists(spark, final) and saved_rows:
-        return spark.read.parquet(saved_rows[-1])
+    if path_exists(spark, final):
+        if saved_rows:
+            return spark.read.parquet(saved_rows[-1])
+        raise FileExistsError(f"{final} holds the result of other inputs; choose a new output folder")
 
     done, start = 0, None
     for step in range(iterations, 0, -1):
@@ -299,7 +301,8 @@ def read_rank_table(spark: SparkSession, table_dir: str) -> DataFrame:
     if not pointers:
         raise FileNotFoundError(f"no published rank table in {table_dir}")
     version = pointers[-1][len("_version-"):]
-    return spark.read.parquet(os.path.join(table_dir, version)).select(
+    schema = "id bigint, title string, rank double, variant string"  # an empty table has no file to tell it
+    return spark.read.schema(schema).parquet(os.path.join(table_dir, version)).select(
         "variant", "id", "title", "rank"
     )
 
