@@ -7,7 +7,7 @@ from linkrank.plans import jobs
 from tests.conftest import write_table_set
 
 LINKS = ["1: 2 3", "2: 3", "3: 1", "4: 1 9"]
-TITLES = ["Coors Field", "Mile High Stadium", "Ball Arena"]
+TITLES = ["Old Mill", "North Pier Light", "Rope Works"]
 
 
 @pytest.fixture()
