@@ -12,22 +12,16 @@ Nothing is renormalised: dead ends leak, repeated entries and self links
 count, and a source written on ``m`` lines starts with ``m/N`` (its ``m``
 start rows each pass their rank along each of its lines).
 
-Plan shape, per step: the edges are persisted once, hash-partitioned by
-source with the session's shuffle partition count, so the join with the rank
-vector (itself hash-partitioned by id by the previous step's aggregation)
-needs no exchange on the edge side.  Contributions are pre-aggregated per
-destination before the one shuffle of the step, which absorbs pages with
-huge in-degree.  Sources with a huge out-degree ("hot" sources, whose edges
-would pile into one partition) are kept apart: their edges stay where they
-were read, and the ranks of those few sources are broadcast to them.  The
-hot threshold is chosen so that at most ``max_hot_sources`` sources are hot,
-which bounds the broadcast.  Lineage is cut with ``checkpoint`` into the
-shared checkpoint folder every few steps.
+Plan shape: the link lines are evaluated once and stored, and their entries
+are cut into chunks per source (see ``fanout``), so a source with a huge
+out-degree is spread over many tasks.  Contributions are pre-aggregated per
+destination before the shuffle, which absorbs pages with huge in-degree.
+Lineage is cut with ``checkpoint`` into the shared checkpoint folder every
+few steps.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from linkrank.session import ensure_checkpoint_dir
+from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, pinned, split_edges
+from linkrank.session import ensure_checkpoint_dir, stored
 
 BETA = 0.85
 ITERATIONS = 25
@@ -49,70 +44,26 @@ class LinkGraph:
 
     n: int
     entries: int
-    edges: DataFrame  # src, dst, out_degree of ordinary sources, partitioned by src
-    hot_edges: DataFrame | None  # the same for hot sources, left in place
-    hot_ids: DataFrame | None  # id of each hot source (bounded count)
+    edges: SplitEdges  # src, dst, out_degree: one row per entry of each line
     sources: DataFrame  # id, lines: one row per distinct source
-    partitions: int
 
     def release(self) -> None:
-        for frame in (self.edges, self.hot_edges, self.hot_ids, self.sources):
-            if frame is not None:
-                frame.unpersist()
+        self.edges.release()
+        self.sources.unpersist()
 
 
-def prepare_graph(
-    links: DataFrame,
-    partitions: int | None = None,
-    min_hot_degree: int = 1_000_000,
-    max_hot_sources: int = 10_000,
-) -> LinkGraph:
-    """Count lines (validating every line), then persist edges and sources."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    totals = links.agg(
+def prepare_graph(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> LinkGraph:
+    """Evaluate the lines once (which validates each), then persist edges and sources."""
+    ensure_checkpoint_dir(links.sparkSession)
+    lines = stored(links.select("src", "dsts"), "lines")
+    totals = lines.agg(
         F.count("src").alias("n"), F.coalesce(F.sum(F.size("dsts")), F.lit(0)).alias("e")
     ).first()
-    n, entries = int(totals["n"]), int(totals["e"])
-    edges = links.select(
+    edges = lines.select(
         "src", F.size("dsts").cast("int").alias("out_degree"), F.explode("dsts").alias("dst")
     )
-    sources = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
-    # Any source above the threshold is hot; since degrees sum to `entries`,
-    # at most max_hot_sources sources can exceed it.
-    threshold = max(min_hot_degree, math.ceil(entries / max_hot_sources))
-    hot_ids = (
-        edges.groupBy(F.col("src").alias("id"))
-        .agg(F.count(F.lit(1)).alias("entries"))
-        .where(F.col("entries") > threshold)
-        .select("id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    hot_count = hot_ids.count()
-    if hot_count:
-        hot = F.broadcast(hot_ids.withColumnRenamed("id", "src"))
-        hot_edges = edges.join(hot, "src", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        edges = edges.join(hot, "src", "left_anti")
-    else:
-        hot_ids.unpersist()
-        hot_ids, hot_edges = None, None
-    edges = pinned(edges.repartition(p, "src").sortWithinPartitions("src"))
-    return LinkGraph(n, entries, edges, hot_edges, hot_ids, pinned(sources), p)
-
-
-def pinned(frame: DataFrame) -> DataFrame:
-    """Checkpoint reliably (parsing is not redone after a lost executor) and cache.
-
-    The checkpoint also turns the frame into a leaf of later plans, so each
-    step's plan stays small; its hash partitioning and order are kept.
-    """
-    cached = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
-    saved.count()
-    return saved
+    sources = lines.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
+    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges), pinned(sources))
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -125,17 +76,9 @@ def initial_ranks(graph: LinkGraph) -> DataFrame:
 
 def contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     """``(id, share)``: rank divided by the line's entries, along every entry."""
-    edges = graph.edges
-    shares = edges.join(ranks, edges.src == ranks.id).select(
-        edges.dst.alias("id"), (ranks.rank / edges.out_degree).alias("share")
+    return graph.edges.with_values(ranks).select(
+        F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
-    if graph.hot_edges is not None:
-        hot_ranks = ranks.join(F.broadcast(graph.hot_ids), "id", "left_semi")
-        hot = graph.hot_edges.join(F.broadcast(hot_ranks), F.col("src") == F.col("id"))
-        shares = shares.unionByName(
-            hot.select(F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("share"))
-        )
-    return shares
 
 
 def ideal_step(graph: LinkGraph, ranks: DataFrame) -> DataFrame:

@@ -151,3 +151,42 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
 def is_blank(col):
     """Empty or only white space (ASCII white space and Unicode separators)."""
     return col.rlike(r"^[\s\p{Z}]*$")
+
+
+def summary(links: DataFrame, titles: DataFrame) -> DataFrame:
+    """One row of counts, from one aggregate per linked pair and one per page."""
+    count, col = F.count(F.lit(1)), F.col
+    pairs = entries(links).groupBy("src", "dst").agg(count.alias("times"))
+    as_source = links.select(
+        col("src").alias("id"), F.lit(1).alias("lines"), (F.size("dsts") == 0).cast("int").alias("dead_end_lines")
+    )
+    as_destination = pairs.select(
+        col("dst").alias("id"),
+        col("times").alias("entries"),
+        F.when(col("src") == col("dst"), col("times")).alias("self_entries"),
+        (col("times") >= 2).cast("int").alias("repeated_pairs"),
+    )
+    as_title = titles.select("id", F.lit(1).alias("titles"), is_blank(col("title")).cast("int").alias("blank_titles"))
+    facts = as_source.unionByName(as_destination, allowMissingColumns=True).unionByName(as_title, allowMissingColumns=True)
+    sums = [name for name in facts.columns if name != "id"]
+    pages = facts.groupBy("id").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
+    source, destination, titled = col("lines") > 0, col("entries") > 0, col("titles") > 0
+
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+    return pages.agg(
+        total("lines"),
+        total("entries"),
+        F.count_if(source | destination).alias("pages"),
+        F.count_if(source).alias("sources"),
+        total("dead_end_lines"),
+        F.count_if(destination & ~source).alias("destination_only"),
+        F.count_if(source & ~destination).alias("no_inlinks"),
+        total("self_entries"),
+        total("repeated_pairs"),
+        F.count_if(col("lines") >= 2).alias("repeated_sources"),
+        total("titles"),
+        F.count_if((source | destination) & ~titled).alias("untitled"),
+        total("blank_titles"),
+    )

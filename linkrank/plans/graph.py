@@ -82,37 +82,5 @@ def top_inlinked_pages(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
 
 def graph_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One row of counts; each count is a one-row aggregate, folded by name."""
-    links = load_link_lines(spark, base)
-    titles = load_title_lines(spark, base)
-    ent = P.entries(links)
-
-    def metric(name: str, frame: DataFrame, expr) -> DataFrame:
-        return frame.agg(expr.cast("bigint").alias("v")).select(F.lit(name).alias("k"), "v")
-
-    count = F.count(F.lit(1))
-    parts = [
-        metric("lines", links, count),
-        metric("entries", ent, count),
-        metric("pages", P.all_pages(links), count),
-        metric("sources", P.source_ids(links), count),
-        metric("dead_end_lines", links.where(F.size("dsts") == 0), count),
-        metric("destination_only", P.destination_only(links), count),
-        metric("no_inlinks", P.without_inlinks(links), count),
-        metric("self_entries", ent.where(F.col("src") == F.col("dst")), count),
-        metric("repeated_pairs", P.repeated_edges(links), count),
-        metric("repeated_sources", links.groupBy("src").count().where(F.col("count") >= 2), count),
-        metric("titles", titles, count),
-        metric("untitled", P.untitled(links, titles), count),
-        metric("blank_titles", titles.where(P.is_blank(F.col("title"))), count),
-    ]
-    names = [
-        "lines", "entries", "pages", "sources", "dead_end_lines", "destination_only", "no_inlinks",
-        "self_entries", "repeated_pairs", "repeated_sources", "titles", "untitled", "blank_titles",
-    ]
-    stacked = parts[0]
-    for frame in parts[1:]:
-        stacked = stacked.unionByName(frame)
-    return stacked.agg(
-        *[F.max(F.when(F.col("k") == n, F.col("v"))).cast("bigint").alias(n) for n in names]
-    )
+    """One row of counts over all link lines and titles."""
+    return P.summary(load_link_lines(spark, base), load_title_lines(spark, base))
