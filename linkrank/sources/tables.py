@@ -3,8 +3,8 @@
 A table set is a folder holding ``<name>.parquet`` for each input:
 ``link_lines`` and ``title_lines`` (the text files as rows of
 ``file, line, value``), ``link_records`` (crawler observations),
-``link_changes`` (edits to link lists) and ``page_flags`` (spam
-judgements).
+``link_changes`` (edits to link lists), ``page_flags`` (spam judgements)
+and ``page_fetches`` (answers to the crawler).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("title_lines", "link_lines", "link_records", "link_changes", "page_flags")
+TABLES = ("title_lines", "link_lines", "link_records", "link_changes", "page_flags", "page_fetches")
 
 
 def table_path(base: str, name: str) -> str:
@@ -43,3 +43,7 @@ def link_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def page_flags(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "page_flags")
+
+
+def page_fetches(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "page_fetches")
