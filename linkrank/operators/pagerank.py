@@ -102,25 +102,20 @@ def taxation_step(graph: LinkGraph, ranks: DataFrame, beta: float = BETA) -> Dat
 
 
 def checkpoint_every(k: int) -> Callable[..., DataFrame]:
-    """Persist every step and cut lineage with a reliable checkpoint every ``k`` steps.
+    """Run ``k`` steps as one job and cut lineage with a reliable checkpoint after them.
 
-    Persisting each step keeps the analysed plan small and lets the
-    checkpoint read the cached rows instead of recomputing them (a reliable
-    checkpoint of an uncached frame runs its job twice).  Cached steps are
-    released once a checkpoint covers them; if an executor is lost, only the
-    steps since the last checkpoint are recomputed.
+    A step reads the ranks before it once, so the steps between need no
+    cache.  The checkpoint reads cached rows, as it would else run its job
+    twice.
     """
-    pending: list[DataFrame] = []
 
     def keep(step: int, ranks: DataFrame, last: bool = False) -> DataFrame:
-        ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-        pending.append(ranks)
-        if last or step % k == 0:
-            ranks = ranks.checkpoint(eager=True)
-            for frame in pending:
-                frame.unpersist()
-            pending.clear()
-        return ranks
+        if step % k and not last:
+            return ranks
+        cached = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
 
     return keep
 
