@@ -125,15 +125,13 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id
     other row there is no network.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labelled.where("id is not null and lang is not null and text is not null")
-        .select("id", "lang")
-        .withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= sample)
-        .select("id", "lang")
-        .distinct()
-    )
+    usable = labelled.where("id is not null and lang is not null and text is not null").select("lang", "id", F.xxhash64("id").alias("hash"))
+    # Twice the sample by the hash's value leaves little to sort, however many rows a language has.
+    part = (2.0 * sample + 20) / F.col("n")
+    counts = F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("n")))  # as many as the network has outputs
+    few = usable.join(counts, "lang").where(F.col("hash") / 2.0**64 + 0.5 <= part)
+    order = Window.partitionBy("lang").orderBy("hash", "id")
+    chosen = few.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample).select("id", "lang").distinct()
     texts = labelled.select("id", "text").where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), "id")
     rows = texts.select("lang", "id", "text").mapInArrow(_sampled, "lang string, id string, window binary").collect()
     if not rows:
