@@ -44,14 +44,18 @@ def graph_pages_by_crawl(records: DataFrame, lg_k: int = 16) -> DataFrame:
 def heavy_destinations(records: DataFrame, share: float = 0.001) -> DataFrame:
     """Destinations with at least ``share`` of all records: ``dst_id, records``.
 
-    Counting is one partially aggregated pass (per-task state is bounded by
-    the distinct keys seen by the task, and spills when large); the total
-    ``M`` is a single count.
+    One aggregate holds the total and a frequent-items summary of fixed size,
+    whose counts are off by far less than a tenth of ``share``.  The bar is
+    lower by that tenth, so that no destination is missed.
     """
-    resolved = records.where(F.col("dst_id").isNotNull())
-    total = resolved.count()
-    counts = resolved.groupBy("dst_id").agg(F.count(F.lit(1)).alias("records"))
-    return counts.where(F.col("records") >= F.lit(share * total))
+    most = int(2 / share)
+    summary = records.where(F.col("dst_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(dst_id, {most}, {100 * most})").alias("top")
+    )
+    found = summary.select("total", F.explode("top").alias("one"))
+    return found.where(F.col("one.count") >= 0.9 * share * F.col("total")).select(
+        F.col("one.item").alias("dst_id"), F.col("one.count").alias("records")
+    )
 
 
 def rank_quantiles(ranks: DataFrame, quantiles=QUANTILES, accuracy: int = 100_000) -> DataFrame:

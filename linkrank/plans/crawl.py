@@ -117,6 +117,11 @@ def link_changes_merge(spark: SparkSession, base: str, out_dir: str | None = Non
     return merged
 
 
+def link_list_history(spark: SparkSession, base: str) -> DataFrame:
+    """All versions of all link lists, from which the graph of any moment can be read."""
+    return CH.list_history(load_link_lines(spark, base), tables.link_changes(spark, base))
+
+
 def rerank_after_changes(spark: SparkSession, base: str) -> DataFrame:
     """Taxed 25-step ranks of the graph after all link changes."""
     merged = merged_links(spark, base)

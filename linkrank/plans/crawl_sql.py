@@ -156,3 +156,14 @@ r(i, id, rank) AS (
 )
 SELECT id, rank FROM r WHERE i = 25
 """
+
+LINK_LIST_HISTORY = f"""WITH {PARSED_LINKS},
+counted AS (
+  SELECT DISTINCT src_id AS src, changed_at, op, dsts FROM link_changes
+  QUALIFY rank() OVER (PARTITION BY src_id, changed_at ORDER BY change_id DESC) = 1
+),
+ended AS (SELECT *, lead(changed_at) OVER (PARTITION BY src ORDER BY changed_at) AS valid_to FROM counted)
+SELECT src, dsts, CAST(NULL AS TIMESTAMP) AS valid_from, (SELECT min(changed_at) FROM counted c WHERE c.src = l.src) AS valid_to
+FROM parsed l
+UNION ALL SELECT src, coalesce(dsts, []), changed_at, valid_to FROM ended WHERE op = 'put'
+"""

@@ -12,8 +12,8 @@ micro-batch and never applies one twice), and writes to storage:
   keys to a change log.  Reading the table folds the log with the same
   ``max``; because ``max`` is idempotent and order-free, a replayed batch or
   a late, older observation can never override a newer one.
-* hourly counts keep per-hour state without a watermark, so rows are counted
-  however late they arrive.
+* hourly counts keep a number per hour and page without a watermark, so rows
+  are counted however late they arrive.
 
 ``run_until_idle`` processes everything available (``availableNow``) and
 returns when the source is drained.
@@ -108,37 +108,25 @@ def in_degree_of_current(current: DataFrame) -> DataFrame:
 
 
 def hourly_counts_stream(records: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Per UTC hour of ``seen_at``: distinct records and distinct source pages.
+    """Distinct records per UTC hour of ``seen_at`` and source page, as a log of changed counts.
 
     Copies are dropped by ``rec_id`` first; no watermark is set, so every
-    late row is still counted.  Each micro-batch appends the hours it changed
-    to a log, folded on read by taking the latest batch per hour.
+    late row is still counted.  Counts only grow, so the largest one logged
+    for an hour and page is its latest.
     """
-    hours = records.dropDuplicates(["rec_id"]).select(
-        F.window("seen_at", "1 hour").start.alias("hour_start"), "src_id"
-    )
-    counts = hours.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("records"), F.collect_set("src_id").alias("srcs")
-    ).select("hour_start", "records", F.size("srcs").cast("bigint").alias("pages"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(table_dir, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        batch.withColumn("batch", F.lit(batch_id)).write.parquet(folder)
-
+    hours = records.dropDuplicates(["rec_id"]).select(F.window("seen_at", "1 hour").start.alias("hour_start"), "src_id")
+    counts = hours.groupBy("hour_start", "src_id").agg(F.count(F.lit(1)).alias("records"))
     run_until_idle(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
+        .foreachBatch(_append_changes(table_dir))
     )
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     log = spark.read.parquet(os.path.join(table_dir, "batch=*"))
-    latest = log.groupBy("hour_start").agg(F.max(F.struct("records", "pages", "batch")).alias("m"))
-    return latest.select(
-        "hour_start", F.col("m.records").cast("bigint").alias("records"),
-        F.col("m.pages").cast("bigint").alias("pages"),
-    )
+    latest = log.groupBy("hour_start", "src_id").agg(F.max("records").alias("records"))
+    return latest.groupBy("hour_start").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("pages"))
 
 
 # ------------------------------------------------------------ link changes
@@ -151,19 +139,22 @@ def link_changes_stream(changes: DataFrame, log_dir: str, checkpoint_dir: str) -
     )
 
 
+def _loaded(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of complete loads; an interrupted one has no ``_SUCCESS``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "load-*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
 def store_base_links(links: DataFrame, table_dir: str) -> None:
-    """Load the stored adjacency table from parsed link lines, once."""
-    spark = links.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "_SUCCESS"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        links.select("src", "dsts").write.parquet(table_dir)
+    """Load the stored adjacency table from parsed link lines, once; a load that was cut short is done anew."""
+    if not _loaded(links.sparkSession, table_dir):
+        links.select("src", "dsts").write.parquet(os.path.join(table_dir, f"load-{uuid.uuid4().hex[:8]}"))
 
 
 def read_merged_links(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
     """Stored adjacency with the change log applied: ``src, dsts``."""
-    base = spark.read.parquet(base_dir)
+    base = spark.read.parquet(_loaded(spark, base_dir)[0])
     log = spark.read.parquet(os.path.join(log_dir, "batch=*"))
     folded = log.select(
         "src_id", F.col("m.changed_at").alias("changed_at"), F.col("m.change_id").alias("change_id"),

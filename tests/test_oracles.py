@@ -53,6 +53,7 @@ PAIRS = {
     "daily_change_counts": (crawl.daily_change_counts, crawl_sql.DAILY_CHANGE_COUNTS),
     "latest_spam_flags": (crawl.latest_spam_flags, crawl_sql.LATEST_SPAM_FLAGS),
     "link_changes_merge": (crawl.link_changes_merge, crawl_sql.LINK_CHANGES_MERGE),
+    "link_list_history": (crawl.link_list_history, crawl_sql.LINK_LIST_HISTORY),
     "rerank_after_changes": (crawl.rerank_after_changes, crawl_sql.RERANK_AFTER_CHANGES),
 }
 
