@@ -4,7 +4,7 @@ Each half of a unit vector has a codebook of its own, and the pairs of
 codewords form a grid of cells.  A vector is stored in its nearest cell and
 compared with those in the cells nearest to it, visited in order of distance.
 How many are needed for the target recall is measured first, on a sample of
-vectors that is compared with every row.
+vectors that is compared with every row and grows while few of it have links.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from linkrank.session import stored
 
 #: Vectors for each cell on average, and most codewords in a half's codebook.
 PER_CELL, MOST_WORDS = 200, 1024
-#: Vectors for the codebooks (for each codeword) and for measuring recall, chosen by a hash of the id.
-FIT, PROBES = 64, 512
+#: Vectors for the codebooks (for each codeword), chosen by a hash of the id.
+FIT = 64
+#: Vectors for measuring recall: at first, and at most while fewer than ``LINKED`` of them have links.
+PROBES, MOST_PROBES, LINKED = 512, 8192, 200
 #: Vectors of either kind that are compared at a time.
 BLOCK = 2048
 
@@ -62,6 +64,12 @@ class MultiIndex:
         order = np.argsort(ways[0][1][:, a] + ways[1][1][:, b], axis=1, kind="stable")[:, :count]
         return np.take_along_axis(ways[0][0], a[order], 1) * len(self.right) + np.take_along_axis(ways[1][0], b[order], 1)
 
+    def ranks(self, unit: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells a vector has to visit to reach each of the given ones."""
+        left, right = (d[0] for d in self.distances(unit[None]))
+        far = left[cells // len(right)] + right[cells % len(right)]
+        return np.searchsorted(np.sort(right), far[:, None] - left + 1e-12, "right").sum(1)
+
 
 def _squares(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (rows**2).sum(1)[:, None] - 2 * rows @ words.T + (words**2).sum(1)
@@ -117,12 +125,12 @@ def vector_copy_groups(
 def _links(classes: DataFrame, n: int, cosine: float, recall: float, block: int) -> DataFrame:
     """``id, n, joined``: rows linked in some comparison, and an edge into their group there."""
     words = int(min(max(2, round((n / PER_CELL) ** 0.5)), MOST_WORDS))
-    sample = classes.orderBy(F.xxhash64("head"), "head").limit(max(FIT * words, PROBES)).select("vector").toPandas()
+    sample = classes.orderBy(F.xxhash64("head"), "head").limit(max(FIT * words, MOST_PROBES)).select("vector").toPandas()
     units = _units(np.stack(sample["vector"]))
-    index = MultiIndex.fit(units, words)
-    context = classes.sparkSession.sparkContext
-    visits = _visits(classes, context.broadcast((index, units[:PROBES])), cosine, recall)
-    cells = stored(classes.select("head", "copies", "vector").mapInArrow(_visited(context.broadcast(index), visits), _VISIT), "visits")
+    index = MultiIndex.fit(units[: max(FIT * words, PROBES)], words)
+    visits = _visits(classes, n, index, units[:MOST_PROBES], cosine, recall)
+    shared = classes.sparkSession.sparkContext.broadcast(index)
+    cells = stored(classes.select("head", "copies", "vector").mapInArrow(_visited(shared, visits), _VISIT), "visits")
     sizes = cells.groupBy("cell").agg(*(F.ceil(F.count_if(F.col("home") == home) / block).alias(name) for home, name in ((True, "homes"), (False, "guests"))))
     # Large cells are cut: every block of residents meets every block of visitors.
     own = F.pmod(F.xxhash64("head"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("guests")))
@@ -143,28 +151,67 @@ def _units(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(1))[:, None]
 
 
-def _visits(classes: DataFrame, shared, cosine: float, recall: float) -> int:
-    """Cells to visit so that ``recall`` of the sample's true links is found."""
+def _visits(classes: DataFrame, n: int, index: MultiIndex, probes: np.ndarray, cosine: float, recall: float) -> int:
+    """Cells to visit so that ``recall`` of the probes' true links is found.
 
-    def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    It holds for all links together and for the mean of the probes, so that a
+    large group of near copies does not speak for the small ones.  If few
+    probes have links and other rows may have more, it also holds for made-up
+    neighbours that are only just alike.
+    """
+    done, linked, needed = 0, 0, [4]
+    ranks, times, shares = [], [], []
+    while done < len(probes) and linked < LINKED:
+        part = probes[done : max(PROBES, 4 * done)]
+        shared = classes.sparkSession.sparkContext.broadcast((index, part))
+        counted = classes.select("vector").mapInArrow(_linked_cells(shared, cosine), "probe long, cell long, times long")
+        for probe, own in counted.groupBy("probe", "cell").agg(F.sum("times").alias("times")).toPandas().groupby("probe"):
+            ranks.append(index.ranks(part[probe], own["cell"].to_numpy()))
+            times.append(own["times"].to_numpy())
+            shares.append(times[-1] / times[-1].sum())
+            linked += 1
+        done += len(part)
+    if linked:
+        needed += [_reached(np.concatenate(ranks), np.concatenate(weights), recall) for weights in (times, shares)]
+    if linked < LINKED and done < n:
+        made = _neighbours(probes, cosine)
+        ranks = [index.ranks(probe, cell) for probe, cell in zip(probes, index.cells(made)[:, None], strict=True)]
+        needed.append(_reached(np.concatenate(ranks), np.ones(len(made)), recall))
+    return int(min(len(index.left) * len(index.right), max(needed)))
+
+
+def _linked_cells(shared, cosine: float):
+    """In which cells the links of each probe lie, and how many in each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, probes = shared.value
-        order = index.nearest_cells(probes, len(index.left) * len(index.right))
-        rank = np.argsort(order, axis=1)
-        for batch in batches:
-            units = _units(matrix(batch.column("vector")))
-            near = probes @ units.T
-            probe, row = np.nonzero((near >= cosine) & (near < 1 - 1e-12))
-            found, times = np.unique(rank[probe, index.cells(units)[row]], return_counts=True)
-            yield pa.record_batch({"rank": found, "times": times})
-
-    index = shared.value[0]
-    counted = classes.select("vector").mapInArrow(ranks, "rank long, times long").groupBy("rank").agg(F.sum("times").alias("times"))
-    found = counted.orderBy("rank").toPandas()  # at most a row for each cell
-    most = len(index.left) * len(index.right)
-    if not len(found):
-        return min(most, 16)
-    share = found["times"].cumsum() / found["times"].sum()
-    return int(min(most, max(found["rank"][int((share < recall).sum())] + 1, 4)))
+        most = len(index.left) * len(index.right)
+        for whole in batches:
+            for at in range(0, len(whole), BLOCK):
+                units = _units(matrix(whole.column("vector").slice(at, BLOCK)))
+                cells = index.cells(units)
+                for first in range(0, len(probes), BLOCK):
+                    near = probes[first : first + BLOCK] @ units.T
+                    probe, row = np.nonzero((near >= cosine) & (near < 1 - 1e-12))
+                    found, times = np.unique((probe + first) * most + cells[row], return_counts=True)
+                    yield pa.record_batch({"probe": found // most, "cell": found % most, "times": times})
+
+    return count
+
+
+def _reached(ranks: np.ndarray, weights: np.ndarray, recall: float) -> int:
+    """The least rank up to which ``recall`` of the weights lie."""
+    order = np.argsort(ranks, kind="stable")
+    share = weights[order].cumsum() / weights.sum()
+    return int(ranks[order][min(np.searchsorted(share, recall), len(order) - 1)])
+
+
+def _neighbours(units: np.ndarray, cosine: float) -> np.ndarray:
+    """A vector at the given cosine from each, in the direction of the next."""
+    aside = np.roll(units, -1, axis=0)
+    aside = aside - (aside * units).sum(1)[:, None] * units
+    length = np.sqrt((aside**2).sum(1))[:, None]
+    return cosine * units + (1 - cosine**2) ** 0.5 * aside / np.maximum(length, 1e-12)
 
 
 def _visited(index, visits: int):

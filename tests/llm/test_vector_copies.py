@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from linkrank.llm import vector_copies
 from linkrank.llm.vector_copies import vector_copy_groups
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
@@ -41,3 +42,21 @@ def test_few_rows(spark):
     assert vector_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     same = spark.createDataFrame([(5, [1.0, 0.0], ""), (3, [1.0, 0.0], "")], SCHEMA)
     assert sorted(map(tuple, vector_copy_groups(same).collect())) == [(3, 1, 3, True), (5, 1, 3, False)]
+
+
+def test_scattered_pairs_are_found_beside_a_crowd(spark, monkeypatch):
+    """Many small cells and pairs barely alike, while almost all links of the table belong to the crowd."""
+    monkeypatch.setattr(vector_copies, "PER_CELL", 5)
+    monkeypatch.setattr(vector_copies, "PROBES", 64)
+    rng = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(400, 16)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(1)[:, None] * first)
+    second = 0.955 * first + (1 - 0.955**2) ** 0.5 * aside
+    alone, centre = rng.normal(size=(2500, 16)), rng.normal(size=(1, 16))
+    rows = np.concatenate([first, second, alone, centre + rng.normal(size=(1500, 16)) * 1e-3])
+    ids = rng.permutation(len(rows)).tolist()
+    got = vector_copy_groups(spark.createDataFrame([(k, r.tolist(), "") for k, r in zip(ids, rows, strict=True)], "vec_id long, embedding array<double>, n_links string"))
+    links = {r.id: r.n_links for r in got.collect()}
+    assert sum(links[k] > 0 for k in ids[:800]) >= 0.98 * 800
