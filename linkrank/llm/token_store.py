@@ -30,6 +30,8 @@ SHARD_TOKENS = 1 << 20
 #: Mean number of keys that share a displacement.
 BUCKET = 4
 ROWS = 256
+#: About how many keys are looked up in a shard at a time.
+ASKED = 1 << 16
 SHARD = "number long, first_id long, n_docs long, n_tokens long, width int, keys binary, ends binary, index binary, payload binary"
 
 
@@ -120,7 +122,7 @@ class Shard:
     def get(self, key: int) -> np.ndarray | None:
         """The ids of the document ``key``, or None if the shard lacks it."""
         row = int(self.index.find(np.array([key]))[0])
-        return None if row < 0 else self.row(row)
+        return None if row < 0 or self.keys[row] != key else self.row(row)
 
 
 def write_token_store(
@@ -203,3 +205,52 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "ids_crc32": pa.array(sums, pa.int64()),
                 }
             )
+
+
+def look_up(spark: SparkSession, path: str, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id, ids`` for each distinct key: its document's token ids, or null if the store lacks it.
+
+    Only shards whose range of ids a key falls into are searched, each through
+    its index.
+    """
+    shards = spark.read.schema(SHARD).parquet(path)
+    wanted = keys.select(F.col(id_col).cast("long").alias("id")).where("id is not null").distinct()
+    begins = shards.select("number", "first_id").orderBy("number").toPandas()  # two numbers a shard
+    shared = spark.sparkContext.broadcast((begins["number"].to_numpy(np.int64), begins["first_id"].to_numpy(np.int64)))
+    places = wanted.mapInArrow(_places(shared), "number long, id long")
+    blocks = places.groupBy("number").agg(F.ceil(F.count("*") / ASKED).alias("blocks"))
+    asked = places.join(blocks, "number").groupBy("number", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(F.collect_list("id").alias("asked"))
+    rows = asked.join(shards, "number").select("number", "asked", "width", "keys", "ends", "index", "payload")
+    found = rows.mapInArrow(_answers, "number long, id long, ids array<int>")
+    return wanted.join(found.groupBy("id").agg(F.min_by("ids", "number").alias("ids")), "id", "left")
+
+
+def _places(shared):
+    """The shards that may hold a key first: the last that begins below it, and the first that begins with it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, first = shared.value
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            at = np.searchsorted(first, ids)
+            below, equal = at > 0, at < np.searchsorted(first, ids, "right")
+            yield pa.record_batch({"number": numbers[np.append(at[below] - 1, at[equal])], "id": np.append(ids[below], ids[equal])})
+
+    return place
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(len(batch)):
+            number, asked, *parts = (column[at].as_py() for column in batch.columns)
+            shard = Shard(*parts)
+            found = [(key, ids) for key in asked if (ids := shard.get(key)) is not None]
+            bounds = np.cumsum([0, *(len(ids) for _, ids in found)]).astype(np.int32)
+            values = np.concatenate([np.zeros(0, np.int32), *(ids.astype(np.int32) for _, ids in found)])
+            yield pa.record_batch(
+                {
+                    "number": np.full(len(found), number, np.int64),
+                    "id": np.array([key for key, _ in found], np.int64),
+                    "ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)),
+                }
+            )

@@ -93,6 +93,20 @@ def test_store_returns_every_document(spark, tmp_path):
     assert sorted(map(tuple, token_store.read_token_store(spark, folder).collect())) == sorted(wanted)
 
 
+def test_store_finds_documents_by_key(spark, tmp_path):
+    """Shards are small, and the documents of one repeated id fill several."""
+    texts = made_up_texts(60)
+    rows = [(i * 37 % 1009 - 50, t) for i, t in enumerate(texts)] + [(2000, "the same " * 300)] * 5 + [(2001, "last")]
+    folder = str(tmp_path / "store")
+    token_store.write_token_store(spark.createDataFrame(rows, "doc_id long, text string"), folder, path("byte_bpe_50k.json"), shard_tokens=500)
+    wanted = dict(zip([k for k, _ in rows], library_ids("byte_bpe_50k.json", [t for _, t in rows], 2), strict=True))
+    absent = [-(2**62), -51, 1500, 2002, 2**62]
+    keys = spark.createDataFrame([(k,) for k in [*wanted, *absent, 2000, None]], "doc_id long")
+    got = token_store.look_up(spark, folder, keys).collect()
+    assert len(got) == len(wanted) + len(absent)
+    assert {r.id: r.ids for r in got} == wanted | dict.fromkeys(absent)
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(none, path("word_bpe_49k.json")).count() == 0
