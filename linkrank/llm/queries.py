@@ -82,8 +82,10 @@ URL_RULES = [
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by rule or else by its looks."""
-    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Whether each page's URL is allowed or blocked, by rule or else by its looks, learnt from the text of some pages."""
+    pages = read_table(spark, tables_dir, "pages")
+    labels = pages.select("url", urls.names_unwanted(F.col("html")).alias("unwanted"))
+    return urls.judge_urls(pages.select("page_id", "url"), URL_RULES, labels=labels).drop("url")
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """URL parts, rules and the learnt verdict."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank.llm.urls import Rule, judge_urls
+from linkrank.llm.urls import Rule, judge_urls, names_unwanted
 
 RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/")]
 
@@ -41,5 +42,20 @@ def test_learns_from_the_urls_that_rules_decide(spark):
     assert rows[900].verdict in ("allow", "block")
 
 
+def test_judges_urls_that_no_rule_fits_by_what_their_pages_say(spark):
+    """Made-up pages: the rules part the suffixes, but the unwanted pages of both are on hosts with dashes."""
+    rows = []
+    for i in range(1224):
+        bad, suffix, part = i % 6 == 0, ("com", "org")[i // 6 % 2], ("en", "de", "fr")[i // 12 % 3]
+        host = f"{'free-bets' if bad else 'garden'}.example.{suffix}"
+        rows.append((i, f"https://{host}/{part}/{i}", f"<script>casino</script><p>{'Best casino' if bad else 'Roses'}</p>", bad))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, bad boolean").repartition(4)
+    labels = pages.select("url", names_unwanted(F.col("html")).alias("unwanted"))
+    rules = [Rule("block", "example.com", "/de/"), Rule("allow", "example.org", "/fr/")]
+    judged = judge_urls(pages, rules, sample=200, labels=labels).where("rule is null").collect()
+    assert len(judged) == 816  # at least 616 of them are held out
+    assert sum((r.verdict == "block") == r.bad for r in judged) >= 0.98 * 816
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
