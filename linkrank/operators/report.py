@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import stored
+
 
 def with_titles(ranks: DataFrame, titles: DataFrame) -> DataFrame:
     """``(id, title, rank)`` for ranked pages that have a title line."""
@@ -27,31 +29,22 @@ def top_pages(ranks: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
 
 
 def positions(titled: DataFrame, name: str) -> DataFrame:
-    """1-based place by rank descending, ties to the lower id, over all rows.
+    """1-based place by rank descending, ties to the lower id, over all rows."""
+    return numbered(titled.orderBy(F.desc("rank"), F.asc("id")), name)
 
-    A global order needs a sort; Spark range-partitions it, and the running
-    count per range partition is done by ``row_number`` over a sorted range,
-    so no single task holds the table.
-    """
-    ordered = titled.orderBy(F.desc("rank"), F.asc("id"))
-    return _zip_with_position(ordered, name)
 
+def numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """The rows of a sorted frame with ``name``, their 1-based number in that order.
 
-def _zip_with_position(ordered: DataFrame, name: str) -> DataFrame:
-    """Attach consecutive 1-based positions to a sorted frame without one-task windows."""
-    with_part = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    pinned = with_part.checkpoint(eager=True)
-    counts = pinned.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_rid").alias("_first")
+    Spark sorts by ranges of the key, one partition each.  The sorted rows are
+    stored once with their partition and place in it, and only the partitions'
+    row counts are summed up, so no task numbers the whole table.
+    """
+    placed = stored(
+        ordered.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()), "ordered"
     )
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
-    )
-    return (
-        pinned.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint"))
-        .drop("_part", "_rid", "_first", "_offset")
-    )
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    number = (F.col("_offset") + F.col("_place") - F.col("_first") + 1).cast("bigint")
+    return placed.join(offsets, "_part").withColumn(name, number).drop("_part", "_place", "_first", "_offset")

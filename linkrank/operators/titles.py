@@ -39,7 +39,7 @@ def number_titles(title_lines: DataFrame) -> DataFrame:
     title = F.when(
         (F.col("line") == 1) & value.startswith(BOM), F.substring(value, 2, 1 << 30)
     ).otherwise(value)
-    return title_lines.join(F.broadcast(offsets), "file").select(
+    return title_lines.join(offsets, "file").select(
         (F.col("offset") + F.col("line")).cast("bigint").alias("id"),
         title.alias("title"),
     )
