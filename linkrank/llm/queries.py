@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import language, metric_tree, packing, passages, pieces, quality, token_store, urls
+from linkrank.llm.centroids import centroid_clusters
+from linkrank.llm.licenses import PHRASE, with_licenses
 from linkrank.llm.near_copies import near_copy_groups
+from linkrank.llm.resampling import resample
 from linkrank.llm.vector_copies import vector_copy_groups
 from linkrank.session import new_run_dir
 from linkrank.sources.tables import read_table
@@ -93,3 +96,40 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = tokenizer("piece_bpe_32k.model")
     return pieces.decode(pieces.encode(docs, model).drop("text"), model)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document toward the benchmark's wording, and the place of the five percent drawn by it."""
+    drawn = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank", "n_words")
+
+
+#: Wordings that stand for a licence whatever surrounds them.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where the fixed wordings stand."""
+    found = with_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"), LICENSE_PHRASES)
+    starts = F.transform(F.filter("licenses", lambda x: x["priority"] == PHRASE), lambda x: x["first_word"])
+    base = F.filter("licenses", lambda x: x["priority"] == PHRASE)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _labels(base).alias("base_labels"),
+        _labels(F.col("licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def _labels(detections: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda x: x["label"]))), ",")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of all vectors of length 64 after three rounds, with their inertia."""
+    clusters = centroid_clusters(read_table(spark, tables_dir, "embeddings"))
+    return clusters.drop("vector", "centroid").withColumnRenamed("id", "vec_id")

@@ -14,12 +14,12 @@ def comparable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     All vectors compared have one length, the commonest; others are left out.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    rows = rows.where("id is not null and vector is not null").where(F.forall("vector", _finite))
+    rows = rows.where("id is not null and vector is not null").where(F.forall("vector", finite))
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return rows.where(F.size("vector") == (lengths.length if lengths else 0))
 
 
-def _finite(x: Column) -> Column:
+def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
 

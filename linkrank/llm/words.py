@@ -108,3 +108,7 @@ def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Block]:
         hashes = mixed(span_hashes(values + np.uint64(1), starts, ends) + (ends - starts).astype(np.uint64))
         row = np.searchsorted(offsets, starts, "right") - 1
         yield Block(first, data, offsets, row, starts, ends, hashes)
+
+
+#: For ``bytes.translate``: A-Z as a-z, and a space for any other ASCII character that is no letter or digit.
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
