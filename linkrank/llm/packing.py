@@ -27,8 +27,6 @@ from linkrank.session import stored
 
 #: Partner lengths tried for each length, and rounds of the fit.
 PARTNERS, ROUNDS = 10, 200
-#: Rows that a task holds at a time while it tokenizes.
-ROWS = 256
 
 Layout = list[tuple[tuple[int, ...], int]]
 
@@ -68,12 +66,11 @@ def _pieces(tokenizer, end: int, capacity: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = encoder(tokenizer.value).encode, TaskContext.get().partitionId(), Counter()
-        for whole in batches:
-            for at in range(0, len(whole), ROWS):
-                batch = whole.slice(at, ROWS)
-                ids, bounds = encode(batch.column("text").to_pylist(), end)
+        for batch in batches:
+            keys = batch.column("id").to_pylist()
+            for row, ids, bounds in encode(batch.column("text"), end):
                 rows = []
-                for key, first, last in zip(batch.column("id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                for key, first, last in zip(keys[row:], bounds[:-1].tolist(), bounds[1:].tolist()):
                     for piece, start in enumerate(range(first, last, capacity)):
                         length = min(capacity, last - start)
                         rows.append((key, piece, start - first, length, zlib.crc32(ids[start : start + length]), part, seen[length]))

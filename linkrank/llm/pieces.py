@@ -14,12 +14,13 @@ by definition.  The tasks fold the lattices of the others as they meet them.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from itertools import chain
 from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,7 +32,6 @@ SHARE = 1e-6
 SPACE = "\u2581"
 #: No piece holds a line feed, or a space after another character, so texts can be cut there.
 WORD = " *[^ \\n]+|\\n| +"
-ROWS = 256
 
 
 @dataclass
@@ -130,17 +130,26 @@ def _table(spark: SparkSession, pieces: Pieces) -> DataFrame:
 class PieceEncoder(PartEncoder):
     def __init__(self, pieces: Pieces, paths: dict[str, list[int]]):
         super().__init__()
-        self.pieces, self.paths, self.word = pieces, paths, re.compile(WORD)
+        self.pieces, self.paths = pieces, paths
 
-    def parts(self, text: str) -> list[str]:
-        return self.word.findall(" " + text.replace(SPACE, " "))
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        plain = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+        return pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(" ", plain, ""))
 
-    def ids_of(self, parts: list[str]) -> list[list[int]]:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where ``WORD`` matches begin."""
+        space, line = data == 32, data == 10
+        found = space | line
+        found[1:] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+        return found
+
+    def ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = []
         for part in parts:
             cuts, word = self.paths.get(part), part.replace(" ", SPACE)
             found.append(self.pieces.along(word, self.pieces.path(word) if cuts is None else cuts))
-        return found
+        sizes = np.array([len(ids) for ids in found])
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
 
 
 def encode(docs: DataFrame, model: str, text_col: str = "text", share: float = SHARE) -> DataFrame:
@@ -159,8 +168,7 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", share: float = S
         if not made:
             made.append(PieceEncoder(*shared.value))
         parts = []
-        for at in range(0, len(texts), ROWS):
-            found, bounds = made[0].encode(texts.slice(at, ROWS).to_pylist())
+        for _, found, bounds in made[0].encode(texts):
             parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 

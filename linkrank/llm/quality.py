@@ -4,7 +4,8 @@ A logistic classifier on surface features gives each document's evidence.  A
 hierarchy of beta posteriors gives the prior: the quality found at a host is
 shrunk toward the whole corpus, that of a path toward its host, the more the
 fewer documents there are.  How strongly is itself estimated from how much
-hosts and paths differ (empirical Bayes).  Prior odds and evidence multiply.
+hosts and paths differ (empirical Bayes).  A document has no say in its own
+prior, so prior odds and evidence multiply.
 """
 
 from __future__ import annotations
@@ -126,49 +127,48 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return Classifier.fit(np.array([r.found for r in rows]), np.array([r.good for r in rows]))
 
 
-def with_quality(docs: DataFrame, classifier: Classifier | None, host: Column, path: Column, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``quality``, the probability that a document is good, and its parts.
+def judge_quality(
+    docs: DataFrame, classifier: Classifier | None, host: Column, path: Column, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``id, evidence, host_prior, path_prior, quality`` for each row, texts left behind before anything is shuffled.
 
-    ``evidence`` is the text's log likelihood ratio, ``host_prior`` and
-    ``path_prior`` the shrunken shares of good documents there.  ``path`` need
-    only be distinct within a host.  Null hosts and paths count as one of
+    ``quality`` is the probability that a document is good, ``evidence`` the
+    text's log likelihood ratio; ``host_prior`` and ``path_prior`` are the
+    shrunken shares of good ones among the other documents there.  ``path``
+    need only be distinct within a host.  Null hosts and paths count as one of
     their own.  A null or blank text has quality 0 and no say about its site.
-    Without a classifier every other text has evidence 0.  Columns of these
-    names are replaced.
+    Without a classifier every other text has evidence 0.  Repeated rows and
+    rows without an id are judged like others.
     """
     judge = _judge(docs.sparkSession.sparkContext.broadcast(classifier))
-    added = ("evidence", "host_prior", "path_prior", "quality")
-    names = [c for c in docs.columns if c not in added]
+    chance = 1 / (1 + F.exp(-F.col("evidence") - (classifier.base if classifier else 0.0)))
     judged = stored(
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), host.alias("host"), path.alias("path"), judge(text_col).alias("evidence")),
+        docs.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), judge(text_col).alias("evidence")).withColumn("own", chance),
         "judged",
     )
-    base = classifier.base if classifier else 0.0
-    chance = 1 / (1 + F.exp(-F.col("evidence") - base))
-    paths = stored(
-        judged.where("evidence is not null").groupBy("host", "path").agg(F.sum(chance).alias("good"), F.count("*").alias("n")), "sites"
-    )
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    total = hosts.agg(F.sum("good"), F.sum("n")).first()
-    mean = (total[0] or 0.0) / total[1] if total[1] else 0.5
-    host_priors = hosts.select("host", _shrunk(F.lit(mean), _strength(hosts, F.lit(mean))).alias("host_prior"))
-    within = paths.join(host_priors, paths.host.eqNullSafe(host_priors.host)).drop(host_priors.host)
-    priors = within.select("host", "path", "host_prior", _shrunk(F.col("host_prior"), _strength(within, F.col("host_prior"))).alias("path_prior"))
-    same = judged.host.eqNullSafe(priors.host) & judged.path.eqNullSafe(priors.path)
+    paths = stored(judged.where("own is not null").groupBy("host", "path").agg(F.sum("own").alias("good"), F.count("*").alias("n")), "paths")
+    hosts = stored(paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n")), "hosts")
+    total = hosts.agg(F.sum("host_good"), F.sum("host_n")).first()
+    mean = F.lit((total[0] or 0.0) / total[1] if total[1] else 0.5)
+    of_hosts = _strength(hosts.select(F.col("host_good").alias("good"), F.col("host_n").alias("n")), mean)
+    sites = stored(paths.join(hosts, paths.host.eqNullSafe(hosts.host)).drop(hosts.host), "sites")
+    of_paths = _strength(sites, _shrunk(F.col("host_good"), F.col("host_n"), mean, of_hosts))
+    joined = judged.join(sites, judged.host.eqNullSafe(sites.host) & judged.path.eqNullSafe(sites.path), "left")
+    own, one = F.coalesce("own", F.lit(0.0)), F.col("own").isNotNull().cast("int")
+    others = lambda name: F.coalesce(F.col(name), F.lit(0))
+    host_prior = _shrunk(others("host_good") - own, others("host_n") - one, mean, of_hosts)
+    path_prior = _shrunk(others("good") - own, others("n") - one, F.col("host_prior"), of_paths)
     odds = F.log(F.col("path_prior") / (1 - F.col("path_prior"))) + F.col("evidence")
-    return judged.join(priors, same, "left").select(
-        *[F.col("row")[c].alias(c) for c in names],
-        "evidence",
-        "host_prior",
-        "path_prior",
-        F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)).alias("quality"),
+    return (
+        joined.withColumn("host_prior", host_prior)
+        .withColumn("path_prior", path_prior)
+        .select("id", "evidence", "host_prior", "path_prior", F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)).alias("quality"))
     )
 
 
-def _shrunk(toward: Column, strength: float) -> Column:
+def _shrunk(good: Column, n: Column, toward: Column, strength: float) -> Column:
     """Posterior mean under a beta prior worth ``strength`` documents, kept off 0 and 1."""
-    share = (F.col("good") + strength * toward) / (F.col("n") + strength)
-    return F.least(F.greatest(share, F.lit(0.001)), F.lit(0.999))
+    return F.least(F.greatest((good + strength * toward) / (n + strength), F.lit(0.001)), F.lit(0.999))
 
 
 def _strength(sites: DataFrame, mean: Column) -> float:

@@ -65,8 +65,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good, from its text and from its source's documents in its language."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
     classifier = quality.learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    judged = quality.with_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
-    return judged.drop("text").withColumn("kept", F.col("quality") >= 0.5)
+    judged = quality.judge_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+    return judged.withColumnRenamed("id", "doc_id").withColumn("kept", F.col("quality") >= 0.5)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

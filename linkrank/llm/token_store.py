@@ -29,7 +29,6 @@ from linkrank.llm.words import mixed
 SHARD_TOKENS = 1 << 20
 #: Mean number of keys that share a displacement.
 BUCKET = 4
-ROWS = 256
 #: About how many keys are looked up in a shard at a time.
 ASKED = 1 << 16
 SHARD = "number long, first_id long, n_docs long, n_tokens long, width int, keys binary, ends binary, index binary, payload binary"
@@ -145,11 +144,9 @@ def _shards(tokenizer, end: int, shard_tokens: int):
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 else 4
         keys, sizes, payload, held = [], [], [], 0
         number = TaskContext.get().partitionId() << 32
-        for whole in batches:
-            for at in range(0, len(whole), ROWS):
-                batch = whole.slice(at, ROWS)
-                ids, bounds = encode.encode(batch.column("text").to_pylist(), end)
-                keys.append(batch.column("id").to_numpy())
+        for batch in batches:
+            for first, ids, bounds in encode.encode(batch.column("text"), end):
+                keys.append(batch.column("id").to_numpy()[first : first + len(bounds) - 1])
                 sizes.append(np.diff(bounds))
                 payload.append(ids.astype(f"<u{width}").tobytes())
                 held += len(ids)

@@ -77,8 +77,8 @@ class Block:
         return np.flatnonzero(self.row[:last] == self.row[length - 1 :])
 
 
-def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, bytes and offsets of blocks of whole texts; a null is an empty text."""
+def byte_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, bytes and offsets of blocks of whole texts of about ``size`` bytes; a null is an empty text."""
     array = pc.fill_null(texts, "").cast(pa.large_binary())
     if not len(array):
         return
@@ -86,7 +86,7 @@ def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(array.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(array):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

@@ -6,12 +6,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from linkrank.llm import packing, token_store, tokens
 
-ODD = ["", None, " ", " a  b\n\n c \U00003000x\U00003000y\x85 \x1c z  ", "I'll  don't\t's 'S <|endoftext|> x<|endoftext|>", "Ünï ΑΣ ς e\U00000301 \U00000301a 日本 語 \U0001f600\U0000200dx 123 4.5", "\0 a"]
+ODD = ["", None, " ", " a  b\n\n c \U00003000x\U00003000y\x85 \x1c z  ", "I'll  don't\t's 'S <|endoftext|> x<|endoftext|>", "\xa0 \u2009 a\u3000 b\x85 c \u202f\n d", "Ünï ΑΣ ς e\U00000301 \U00000301a 日本 語 \U0001f600\U0000200dx 123 4.5", "\0 a"]
 
 
 def made_up_texts(n=150):
@@ -26,7 +27,6 @@ def path(name):
 
 def library_ids(name, texts, end):
     encode = Tokenizer.from_file(path(name))
-    encode.encode_special_tokens = True
     return [encode.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
 
 
@@ -36,13 +36,14 @@ def crc(ids):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_encoding_equals_the_library(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MOST_PARTS", 50)
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 5000)
+    monkeypatch.setattr(tokens, "BLOCK", 3000)
     texts = made_up_texts()
     encode = tokens.Encoder(open(path(name), encoding="utf-8").read())
     found = []
-    for i in range(0, len(texts), 7):
-        ids, bounds = encode.encode(texts[i : i + 7], 3)
-        found += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    for i in range(0, len(texts), 70):
+        for _, ids, bounds in encode.encode(pa.array(texts[i : i + 70], pa.string()), 3):
+            found += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     assert found == library_ids(name, texts, 3)
 
 
