@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table with the
 columns of ``docs``, which is written and read back as the next one's input;
 the last stage returns where every document's tokens lie in the sequences.
+
+Documents without a text, or with a blank one, go in the first stage.  An
+empty table gives empty results.  Rows that repeat an id share its fate, and
+of equal rows the passage stage keeps the words once.
 """
 
 from __future__ import annotations
@@ -20,8 +24,8 @@ from linkrank.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely good than bad by their text and their source."""
     classifier = quality.learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    judged = quality.with_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
-    return judged.where("quality >= 0.5").select(*docs.columns)
+    judged = quality.judge_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+    return _only(docs, judged.where("quality >= 0.5").select("id"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +37,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     groups = near_copy_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("kept").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    return _only(docs, groups.where("kept").select("id"))
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents with one of the ids.  These are stored first, so that Spark knows their size and moves no text if they are few."""
+    kept = stored(ids, "kept")
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.id), "left_semi")
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
