@@ -16,13 +16,14 @@ import heapq
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.vectors import comparable, matrix
+from linkrank.llm.vectors import comparable, lengths, matrix
 from linkrank.session import stored
 
 #: Rows of a tree, entries of a page, and queries of a block.
@@ -104,24 +105,30 @@ def highest_products(
     Components become ``floor(scale * x)`` and scores are whole numbers.
     ``queries`` is a condition on ``vectors``.  Ties go to the smaller id; with
     fewer than ``k`` other rows all are returned.  Null vectors, those with
-    null or non-finite components and those of another length than most take
-    no part.  A repeated query row is one query; rows with the query's id are
+    null or non-finite components take no part, and others are compared with
+    those of their own length.  A repeated query row is one query; rows with the query's id are
     never its results, and an id is a result once.
     """
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector")
     rows = stored(comparable(vectors, id_col, vector_col).select("id", whole).distinct(), "vectors")
     asked = comparable(vectors.where(queries), id_col, vector_col).select("id", whole).distinct()
+    found = [_of_one_length(*(x.where(F.size("vector") == length) for x in (rows, asked)), k, tree, block) for length in lengths(rows)]
+    best = reduce(DataFrame.unionByName, found) if found else rows.select(F.col("id").alias("query_id"), "id", F.lit(0).cast("long").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _of_one_length(rows: DataFrame, asked: DataFrame, k: int, tree: int, block: int) -> DataFrame:
+    """``query_id, id, score``: each tree's best rows for each query."""
     # Of equal vectors only the first k + 1 ids can be results.
     turn = F.row_number().over(Window.partitionBy("key1", "key2").orderBy("id"))
     keyed = rows.select("id", "vector", F.xxhash64("vector").alias("key1"), F.xxhash64(F.lit(1), "vector").alias("key2"))
     kept = stored(keyed.withColumn("turn", turn).where(F.col("turn") <= k + 1).select("id", "vector"), "candidates")
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     count, longest = kept.agg(F.count("*"), F.max(squares)).first()
-    if not count:
-        return kept.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0).cast("long").alias("score"))
     trees, blocks = -(-count // tree), -(-asked.count() // block)
     first = kept.orderBy(F.xxhash64("id"), "id").limit(FIRST).toPandas()
-    shared = vectors.sparkSession.sparkContext.broadcast((first["id"].to_numpy(), np.stack(first["vector"])))
+    shared = rows.sparkSession.sparkContext.broadcast((first["id"].to_numpy(), np.stack(first["vector"])))
     planted = (
         kept.withColumn("tree", F.pmod(F.xxhash64("id"), F.lit(trees))).groupBy("tree").applyInArrow(_plant(longest), "tree long, nodes binary")
     )
@@ -131,9 +138,7 @@ def highest_products(
         .agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
         .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))).alias("tree"), "asked")
     )
-    found = dealt.join(planted, "tree").select("asked.id", "asked.vector", "nodes").mapInArrow(_search(shared, k, longest), "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return dealt.join(planted, "tree").select("asked.id", "asked.vector", "nodes").mapInArrow(_search(shared, k, longest), "query_id long, id long, score long")
 
 
 def _plant(longest: float):

@@ -31,8 +31,8 @@ from linkrank.session import stored
 
 #: Hash groups in each of the two collections, and minhashes in a group.
 HALF, GROUP = 9, 3
-#: Shingles in a block of compared documents; a larger set is a block of its own.
-BLOCK_SHINGLES = 1 << 16
+#: Shingles and documents in a block of compared documents; a larger set is a block of its own.
+BLOCK_SHINGLES, BLOCK_DOCS = 1 << 16, 1 << 10
 
 
 def near_copy_groups(
@@ -43,6 +43,7 @@ def near_copy_groups(
     text_col: str = "text",
     half: int = HALF,
     block_shingles: int = BLOCK_SHINGLES,
+    block_docs: int = BLOCK_DOCS,
 ) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for each row with an id.
 
@@ -62,7 +63,7 @@ def near_copy_groups(
         "classes",
     )
     clusters = connected_components(_shared_keys(classes), "head", "lead")
-    links = _links(texts, classes, clusters, words, percent, block_shingles)
+    links = _links(texts, classes, clusters, words, percent, block_shingles, block_docs)
     groups = connected_components(links, "a", "b")
     placed = classes.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
         "set1", "set2", "n", F.coalesce("component", "head").alias("component")
@@ -139,7 +140,7 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
     return keyed.join(leads.drop("last"), "key").where("head > lead").select("head", "lead").distinct()
 
 
-def _links(texts: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int, block_shingles: int, block_docs: int) -> DataFrame:
     """Edges that connect what true links connect within each cluster.
 
     A cluster above the block size is cut by set size into bands, such that
@@ -153,9 +154,10 @@ def _links(texts: DataFrame, classes: DataFrame, clusters: DataFrame, words: int
         ),
         "members",
     )
-    sizes = members.groupBy("cluster", "band").agg(F.sum("n").alias("total"))
-    whole = sizes.groupBy("cluster").agg((F.sum("total") <= block_shingles).alias("small"))
-    parts = F.ceil(F.col("total") / block_shingles)
+    blocks = lambda shingles, docs: F.greatest(F.ceil(shingles / block_shingles), F.ceil(docs / block_docs))
+    sizes = members.groupBy("cluster", "band").agg(F.sum("n").alias("total"), F.count("*").alias("docs"))
+    whole = sizes.groupBy("cluster").agg((blocks(F.sum("total"), F.sum("docs")) == 1).alias("small"))
+    parts = blocks(F.col("total"), F.col("docs"))
     bands = sizes.join(whole, "cluster").select("cluster", "band", "small", parts.alias("parts"))
     above = bands.select("cluster", (F.col("band") - 1).alias("band"), F.col("parts").alias("above"))
     below = bands.select("cluster", (F.col("band") + 1).alias("band"), F.col("parts").alias("below"))
@@ -192,8 +194,11 @@ def _compare(percent: int):
         ids = table.column("id").to_numpy()
         packed = table.column("shingles").to_pylist()
         sizes = np.array([len(x) // 8 for x in packed])
-        common = common_counts(np.frombuffer(b"".join(packed), np.uint64), sizes).astype(np.int64)
-        first = forest(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+        common = common_counts(np.frombuffer(b"".join(packed), np.uint64), sizes)
+        alike = np.zeros(common.shape, bool)
+        for row, size in enumerate(sizes):
+            alike[row] = (100 + percent) * common[row].astype(np.int64) >= percent * (size + sizes)
+        first = forest(alike)
         linked = first != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 

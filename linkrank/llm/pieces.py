@@ -9,7 +9,9 @@ total score is not.
 
 The corpus's frequent words go through the lattice in Spark, once each, and
 their paths are sent to all tasks.  There are at most ``1 / SHARE`` of them
-by definition.  The tasks fold the lattices of the others as they meet them.
+by definition.  The tasks fold the lattices of the others as they meet them,
+and those of words above ``LONG`` characters, such as whole texts in languages
+without spaces: a fold in SQL copies its state at each edge.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from linkrank.llm.tokens import PartEncoder
 
 #: The part of all words that a word must make up to count as frequent.
 SHARE = 1e-6
+LONG = 64
 SPACE = "\u2581"
 #: No piece holds a line feed, or a space after another character, so texts can be cut there.
 WORD = " *[^ \\n]+|\\n| +"
@@ -100,7 +103,7 @@ def frequent_paths(docs: DataFrame, pieces: Pieces, text_col: str = "text", shar
     spark = docs.sparkSession
     text = F.concat(F.lit(" "), F.replace(F.col(text_col), F.lit(SPACE), F.lit(" ")))
     words = docs.where(F.col(text_col) != "").select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").count()
+    counts = words.where(F.length("word") <= LONG).groupBy("word").count()
     total = docs.agg(F.sum(F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))).first()[0] or 0
     frequent = counts.where(F.col("count") >= max(share * total, 1)).select("word")
     return lattice_paths(frequent, _table(spark, pieces), pieces.longest)

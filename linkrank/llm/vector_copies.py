@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.blocks import forest
-from linkrank.llm.vectors import comparable, matrix
+from linkrank.llm.vectors import comparable, lengths, matrix
 from linkrank.operators.components import connected_components
 from linkrank.session import stored
 
@@ -97,7 +98,7 @@ def vector_copy_groups(
     ``component_id`` is the smallest id reachable and ``kept`` marks that row.
     Every link reported is true; about ``recall`` of all are found.  Null and
     zero vectors and those with null or non-finite components are linked with
-    nothing, like those of another length than most.  Equal vectors are one
+    nothing, and vectors of different lengths are not linked.  Equal vectors are one
     throughout, so copies cost nothing.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -105,8 +106,9 @@ def vector_copy_groups(
     key = [F.xxhash64("vector").alias("key1"), F.xxhash64(F.lit(1), "vector").alias("key2")]
     rows = stored(usable.select("id", "vector", *key), "vectors")
     classes = stored(rows.groupBy("key1", "key2").agg(F.min("id").alias("head"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "classes")
-    n = classes.count()
-    links = _links(classes, n, cosine, recall, block) if n > 1 else None
+    alike = [classes.where(F.size("vector") == size) for size in lengths(classes)]
+    found = [_links(some, n, cosine, recall, block) for some in alike if (n := some.count()) > 1]
+    links = reduce(DataFrame.unionByName, found) if found else None
     placed = classes.select("key1", "key2", "head", "copies")
     if links is not None:
         counts = links.groupBy(F.col("id").alias("head")).agg(F.sum("n").alias("others"))

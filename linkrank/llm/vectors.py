@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 
 def comparable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id, vector`` (doubles) without null ids and vectors, and without null, NaN or infinite components.
-
-    All vectors compared have one length, the commonest; others are left out.
-    """
+    """``id, vector`` (doubles) without null ids, null and empty vectors, and without null, NaN or infinite components."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    rows = rows.where("id is not null and vector is not null").where(F.forall("vector", finite))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (lengths.length if lengths else 0))
+    return rows.where("id is not null and size(vector) > 0").where(F.forall("vector", finite))
+
+
+def lengths(vectors: DataFrame) -> list[int]:
+    """The lengths of the vectors; only those of one length can be compared."""
+    return [row.length for row in vectors.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()]
 
 
 def finite(x: Column) -> Column:

@@ -34,6 +34,8 @@ def test_matches_scoring_every_row(spark, tree):
 
 def test_few_rows(spark):
     assert highest_products(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+    mixed = spark.createDataFrame([(1, [1.0], ""), (2, [2.0], ""), (3, [1.0, 0.0], ""), (4, [0.0, 1.0], ""), (5, [9.0] * 3, "")], SCHEMA)
+    assert {(r.query_id, r.id) for r in highest_products(mixed, F.lit(True)).collect()} == {(1, 2), (2, 1), (3, 4), (4, 3)}
     two = spark.createDataFrame([(1, [1.0, 0.5], ""), (2, [1.0, 0.0], "")], SCHEMA)
     assert sorted(map(tuple, highest_products(two, F.lit(True)).collect())) == [(1, 1, 2, 65536), (2, 1, 1, 65536)]
 

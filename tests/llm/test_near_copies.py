@@ -43,13 +43,21 @@ def made_up_docs():
     return docs + [docs[0], docs[-1]]
 
 
-@pytest.mark.parametrize("block_shingles", [1 << 16, 150])
-def test_matches_comparing_all_pairs(spark, block_shingles):
+@pytest.mark.parametrize("block_shingles,block_docs", [(1 << 16, 1 << 10), (150, 1 << 10), (1 << 16, 3)])
+def test_matches_comparing_all_pairs(spark, block_shingles, block_docs):
     docs = made_up_docs()
     rows = spark.createDataFrame([(k, t, "x") for k, t in [*docs, (None, "one")]], "doc_id long, text string, n string").repartition(3)
-    got = near_copy_groups(rows, words=3, percent=85, block_shingles=block_shingles)
+    got = near_copy_groups(rows, words=3, percent=85, block_shingles=block_shingles, block_docs=block_docs)
     assert sorted(map(tuple, got.collect())) == plain(docs, 3, 85)
 
 
+def test_many_short_texts_with_a_common_beginning(spark):
+    """Made-up thanks that fall into one cluster of candidates, some of them written twice."""
+    texts = [f"thank you all so very much for the lovely present dear name{i % 2900}" for i in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_copy_groups(rows, words=3, percent=85, block_docs=500).collect()
+    assert {r.id: r.component_id for r in got} == {i: i % 2900 for i in range(3000)}
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -60,3 +60,9 @@ def test_scattered_pairs_are_found_beside_a_crowd(spark, monkeypatch):
     got = vector_copy_groups(spark.createDataFrame([(k, r.tolist(), "") for k, r in zip(ids, rows, strict=True)], "vec_id long, embedding array<double>, n_links string"))
     links = {r.id: r.n_links for r in got.collect()}
     assert sum(links[k] > 0 for k in ids[:800]) >= 0.98 * 800
+
+
+def test_vectors_are_compared_within_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.01]), (5, [1.0])]
+    got = vector_copy_groups(spark.createDataFrame([(k, v, "") for k, v in rows], SCHEMA)).collect()
+    assert {r.id: r.component_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
