@@ -33,18 +33,20 @@ def positions(titled: DataFrame, name: str) -> DataFrame:
     return numbered(titled.orderBy(F.desc("rank"), F.asc("id")), name)
 
 
-def numbered(ordered: DataFrame, name: str) -> DataFrame:
+def numbered(ordered: DataFrame, name: str, within: tuple[str, ...] = ()) -> DataFrame:
     """The rows of a sorted frame with ``name``, their 1-based number in that order.
 
-    Spark sorts by ranges of the key, one partition each.  The sorted rows are
-    stored once with their partition and place in it, and only the partitions'
-    row counts are summed up, so no task numbers the whole table.
+    Numbers start anew for each value of the columns ``within``, which must
+    come first in the order.  Spark sorts by ranges of the whole key, so even
+    one value's rows fill many partitions.  The sorted rows are stored once
+    with their partition and place in it, and only row counts by partition are
+    summed up: no task numbers the whole table, or one whole group.
     """
     placed = stored(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()), "ordered"
     )
-    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    counts = placed.groupBy("_part", *within).agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *within, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     number = (F.col("_offset") + F.col("_place") - F.col("_first") + 1).cast("bigint")
-    return placed.join(offsets, "_part").withColumn(name, number).drop("_part", "_place", "_first", "_offset")
+    return placed.join(offsets, ["_part", *within]).withColumn(name, number).drop("_part", "_place", "_first", "_offset")
