@@ -29,6 +29,7 @@ from linkrank.operators.report import top_pages
 from linkrank.operators.titles import number_titles
 from linkrank.session import new_run_dir
 from linkrank.sources import tables
+from linkrank.sources.files import complete_attempts, file_system, path_exists, rename_path, write_small_text
 from linkrank.sources.text import read_text_lines, write_text_lines
 
 USAGE = "Usage: linkrank-rank LINKS TITLES [OUTPUT_DIR]"
@@ -135,41 +136,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 # ---------------------------------------------------------------- restartable job
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, jsrc = _hadoop_fs(spark, src)
-    _, jdst = _hadoop_fs(spark, dst)
-    return bool(fs.rename(jsrc, jdst))
-
-
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    stream = fs.create(jpath, False)
-    stream.write(bytearray(text.encode("utf-8")))
-    stream.close()
-
-
-def read_small_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
     """Hash of the input files (name, size, modification time) and parameters."""
     entries = []
     for path in paths:
-        fs, jpath = _hadoop_fs(spark, path)
+        fs, jpath = file_system(spark, path)
         it = fs.listFiles(jpath, True)
         while it.hasNext():
             st = it.next()
@@ -178,14 +149,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> st
     return hashlib.sha256(payload.encode()).hexdigest()
 
 
-def complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching ``pattern`` that hold a ``_SUCCESS`` marker, sorted."""
-    fs, jpattern = _hadoop_fs(spark, pattern)
-    found = fs.globStatus(jpattern) or []
-    paths = sorted(st.getPath().toString() for st in found)
-    return [p for p in paths if path_exists(spark, p + "/_SUCCESS")]
-
-
 def rank_job_restart(
     spark: SparkSession,
     base: str,
@@ -296,7 +259,7 @@ def write_rank_table(spark: SparkSession, base: str, table_dir: str | None = Non
 
 def read_rank_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest published version of a table written by :func:`write_rank_table`."""
-    fs, jpattern = _hadoop_fs(spark, os.path.join(table_dir, "_version-*"))
+    fs, jpattern = file_system(spark, os.path.join(table_dir, "_version-*"))
     pointers = sorted(st.getPath().getName() for st in (fs.globStatus(jpattern) or []))
     if not pointers:
         raise FileNotFoundError(f"no published rank table in {table_dir}")

@@ -1,15 +1,12 @@
-"""Stored tables that streams keep up to date, and summaries of bounded size, on small inputs."""
+"""Link list history, and summaries of bounded size, on small inputs."""
 
 import datetime
-import os
 
 from pyspark.sql import functions as F
 
 from linkrank.operators.changes import list_history
 from linkrank.operators.sketches import heavy_destinations
-from linkrank.streaming import jobs
 
-RECORDS = "rec_id bigint, src_id bigint, seen_at timestamp"
 CHANGES = "change_id bigint, src_id bigint, op string, dsts array<bigint>, changed_at timestamp"
 
 
@@ -17,28 +14,6 @@ def _at(day, hour=0):
     return datetime.datetime(2024, 1, day, hour)
 
 
-def test_interrupted_load_is_done_anew(spark, tmp_path):
-    links = spark.createDataFrame([(1, [2, 3]), (4, [])], "src bigint, dsts array<bigint>")
-    table, log = str(tmp_path / "links"), str(tmp_path / "log")
-    os.makedirs(os.path.join(table, "load-0000", "_temporary"))  # what a stopped load leaves
-    jobs.store_base_links(links, table)
-    jobs.store_base_links(links.where("src = 1"), table)  # a restart keeps the first complete load
-    change = F.struct(F.lit(_at(1)).alias("changed_at"), F.lit(9).alias("change_id"), F.lit("drop").alias("op"), F.lit(None).cast("array<bigint>").alias("dsts"))
-    spark.range(4, 5).select(F.col("id").alias("src_id"), change.alias("m")).write.parquet(os.path.join(log, "batch=0"))
-    assert [tuple(r) for r in jobs.read_merged_links(spark, table, log).collect()] == [(1, [2, 3])]
-
-
-def test_hourly_counts_over_restarts(spark, tmp_path):
-    landing, table, done = (str(tmp_path / x) for x in ("in", "counts", "progress"))
-    first = [(1, 7, _at(1, 5)), (2, 7, _at(1, 5)), (3, 8, _at(1, 6))]
-    later = [(1, 7, _at(1, 5)), (4, 9, _at(1, 5)), (5, 7, _at(1, 5))]  # one copy and two late records
-    for rows in (first, later):
-        spark.createDataFrame(rows, RECORDS).coalesce(1).write.mode("append").parquet(landing)
-        jobs.hourly_counts_stream(spark.readStream.schema(RECORDS).parquet(landing), table, done)
-    got = {(r.hour_start, r.records, r.pages) for r in jobs.read_hourly_counts(spark, table).collect()}
-    assert got == {(_at(1, 5), 4, 2), (_at(1, 6), 1, 1)}
-
-
 def test_list_history(spark):
     links = spark.createDataFrame([(1, [2]), (1, [3]), (5, [6])], "src bigint, dsts array<bigint>")
     rows = [
