@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linkrank.llm.tokens import PartEncoder
+from linkrank.llm.tokens import LETTER, PartEncoder
 
 #: The part of all words that a word must make up to count as frequent.
 SHARE = 1e-6
@@ -41,7 +41,9 @@ WORD = " *[^ \\n]+|\\n| +"
 class Pieces:
     """A model's pieces: id and cost by string, ids of single bytes, and the bytes that each id stands for.
 
-    ``begun`` has every beginning of a piece: its cost, or infinity if it is none itself.
+    ``begun`` leads from a piece's first character to the next: the cost of what
+    has been read, infinity if that is no piece, and where to go on, if anywhere.
+    ``apart`` are the punctuation marks that follow a letter in no piece.
     """
 
     ids: dict[str, int]
@@ -49,7 +51,8 @@ class Pieces:
     single: list[int]
     spelled: list[bytes]
     longest: int
-    begun: dict[str, float]
+    begun: dict[str, tuple]
+    apart: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -66,21 +69,27 @@ class Pieces:
         for piece, i in ids.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
         costs = {piece: -model.get_score(i) for piece, i in ids.items()}
-        begun = {piece[:n]: inf for piece in ids for n in range(1, len(piece))} | costs
-        return cls(ids, costs, single, spelled, max(map(len, ids), default=1), begun)
+        joined = {mark for piece in ids for letter, mark in zip(piece, piece[1:], strict=False) if letter.isascii() and letter.isalpha()}
+        apart = np.isin(np.arange(256), [ord(mark) for mark in ",.;:!?" if mark not in joined])
+        return cls(ids, costs, single, spelled, max(map(len, ids), default=1), _begun(costs), apart)
 
     def path(self, word: str) -> list[int]:
         """Where the pieces of a word begin and end: the lattice and its fold for one word."""
-        edges, size, cost_of = [], len(word), self.begun.get
+        edges, size = [], len(word)
         for start in range(size - 1):
-            for end in range(start + 2, size + 1):
-                cost = cost_of(word[start:end])
-                if cost is None:
+            ahead = self.begun
+            for end in range(start, size):
+                step = ahead.get(word[end])
+                if step is None:
                     break
-                if cost < inf:
-                    edges.append((cost, end, -start))
+                cost, ahead = step
+                if cost < inf and end > start:
+                    edges.append((cost, end + 1, -start))
+                if ahead is None:
+                    break
+        edges.sort()
         following = list(range(1, size + 1)) + [0]
-        for _, end, start in sorted(edges):
+        for _, end, start in edges:
             middle = following[-start]
             if 0 < middle < size and following[middle] == end:
                 following[-start], following[middle] = end, 0
@@ -98,13 +107,33 @@ class Pieces:
         return found
 
 
+def _begun(costs: dict[str, float]) -> dict[str, tuple]:
+    tree: dict = {}
+    for piece, cost in costs.items():
+        level = tree
+        for character in piece[:-1]:
+            entry = level.setdefault(character, [inf, {}])
+            level = entry[1]
+        level.setdefault(piece[-1], [inf, {}])[0] = cost
+    waiting = [tree]
+    while waiting:
+        level = waiting.pop()
+        for character, (cost, below) in level.items():
+            level[character] = (cost, below or None)
+            if below:
+                waiting.append(below)
+    return tree
+
+
 def frequent_paths(docs: DataFrame, pieces: Pieces, text_col: str = "text", share: float = SHARE) -> DataFrame:
     """``word, cuts`` for the words that make up at least ``share`` of all, their lattices joined and folded in Spark."""
     spark = docs.sparkSession
     text = F.concat(F.lit(" "), F.replace(F.col(text_col), F.lit(SPACE), F.lit(" ")))
-    words = docs.where(F.col(text_col) != "").select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
+    marks = bytes(np.flatnonzero(pieces.apart).tolist()).decode()
+    word = F.lit((f" *[^ \\n]*?[A-Za-z](?=[{marks}])|" if marks else "") + WORD)
+    words = docs.where(F.col(text_col) != "").select(F.explode(F.regexp_extract_all(text, word, F.lit(0))).alias("word"))
     counts = words.where(F.length("word") <= LONG).groupBy("word").count()
-    total = docs.agg(F.sum(F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))).first()[0] or 0
+    total = docs.agg(F.sum(F.size(F.regexp_extract_all(text, word, F.lit(0))))).first()[0] or 0
     frequent = counts.where(F.col("count") >= max(share * total, 1)).select("word")
     return lattice_paths(frequent, _table(spark, pieces), pieces.longest)
 
@@ -140,10 +169,10 @@ class PieceEncoder(PartEncoder):
         return pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(" ", plain, ""))
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        """Where ``WORD`` matches begin."""
+        """Where matches of ``WORD`` begin, and punctuation marks that no piece joins to a letter before them."""
         space, line = data == 32, data == 10
         found = space | line
-        found[1:] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+        found[1:] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1] | (self.pieces.apart[data[1:]] & LETTER[data[:-1]])
         return found
 
     def ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
