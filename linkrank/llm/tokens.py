@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 from linkrank.llm.words import SPACE, byte_blocks
 
 #: Bytes of text that are encoded at a time; a longer text is a block of its own.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: About how much memory a worker spends on known parts before it starts afresh, and what one takes besides its text.
-MEMO_BYTES, PART_BYTES = 1 << 26, 130
+MEMO_BYTES, PART_BYTES = 1 << 25, 180
 #: White space outside ASCII, by its last bytes in UTF-8.
 WIDE_SPACE = [int.from_bytes(c.encode(), "big") for c in "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))]
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
