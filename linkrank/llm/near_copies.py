@@ -52,7 +52,8 @@ def near_copy_groups(
     empty or blank text has none and is linked with nothing.  Links need
     ``100 * common >= percent * united``.  ``component_id`` is the smallest id
     of the group and ``kept`` marks that row.  Rows with a null id are left
-    out; repeated rows each get a row of the same values.
+    out; repeated rows each get a row of the same values, and an id with several
+    texts is linked by each.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = stored(texts.mapInArrow(_signatures(words, half), _SIGNED), "signatures")
@@ -171,8 +172,8 @@ def _links(texts: DataFrame, classes: DataFrame, clusters: DataFrame, words: int
         ) end"""
     )
     placed = members.join(plan, ["cluster", "band"]).withColumn("own", own).select("head", "cluster", meets.alias("meets"))
-    one_each = texts.join(placed.withColumnRenamed("head", "id"), "id").dropDuplicates(["id"])
-    sets = one_each.mapInArrow(_sets(words), "id long, cluster long, meets array<struct<low: long, i: long, j: long>>, shingles binary")
+    # A repeated row meets itself, which links nothing new.
+    sets = texts.join(stored(placed.withColumnRenamed("head", "id"), "placed"), "id").mapInArrow(_sets(words), "id long, cluster long, meets array<struct<low: long, i: long, j: long>>, shingles binary")
     met = sets.select("id", "cluster", F.explode("meets").alias("meet"), "shingles").select("id", "cluster", "meet.*", "shingles")
     return met.groupBy("cluster", "low", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 

@@ -65,10 +65,10 @@ def _pieces(tokenizer, end: int, capacity: int):
     """Cuts rows into pieces and numbers those of equal length within the partition."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(tokenizer.value).encode, TaskContext.get().partitionId(), Counter()
+        encode, part, seen = encoder(tokenizer.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             keys = batch.column("id").to_pylist()
-            for row, ids, bounds in encode(batch.column("text"), end):
+            for row, ids, bounds in encode.encode(batch.column("text"), end):
                 rows = []
                 for key, first, last in zip(keys[row:], bounds[:-1].tolist(), bounds[1:].tolist()):
                     for piece, start in enumerate(range(first, last, capacity)):
@@ -76,6 +76,7 @@ def _pieces(tokenizer, end: int, capacity: int):
                         rows.append((key, piece, start - first, length, zlib.crc32(ids[start : start + length]), part, seen[length]))
                         seen[length] += 1
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], schema=_ARROW)
+        encode.forget()
 
     return cut
 

@@ -154,6 +154,7 @@ def _shards(tokenizer, end: int, shard_tokens: int):
                     yield _shard(number, keys, sizes, payload, width)
                     number += 1
                     keys, sizes, payload, held = [], [], [], 0
+        encode.forget()
         if keys:
             yield _shard(number, keys, sizes, payload, width)
 

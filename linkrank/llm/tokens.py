@@ -55,7 +55,7 @@ class PartEncoder:
     """
 
     def __init__(self) -> None:
-        self._forget()
+        self.forget()
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         return texts
@@ -66,7 +66,8 @@ class PartEncoder:
     def ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         raise NotImplementedError
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give back what known parts take, as a worker lives on after its task."""
         self.codes: dict[bytes, int] = {b"": 0}  # no part is empty; 0 ends a text
         self.pool, self.bounds = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
         self.bounds[1] = 1
@@ -79,7 +80,7 @@ class PartEncoder:
         """
         for first, data, offsets in byte_blocks(self.prepared(texts), BLOCK):
             if self.held > MEMO_BYTES:
-                self._forget()
+                self.forget()
             begins = np.append(self.cuts(data), False)
             begins[offsets[:-1]] = True
             starts = np.flatnonzero(begins[:-1])
