@@ -122,6 +122,11 @@ def link_list_history(spark: SparkSession, base: str) -> DataFrame:
     return CH.list_history(load_link_lines(spark, base), tables.link_changes(spark, base))
 
 
+def link_list_at_fetch(spark: SparkSession, base: str) -> DataFrame:
+    """The version of the page's link list that held at each fetch, to check the crawl against it."""
+    return CH.lists_at_fetch(tables.page_fetches(spark, base), load_link_lines(spark, base), tables.link_changes(spark, base))
+
+
 def rerank_after_changes(spark: SparkSession, base: str) -> DataFrame:
     """Taxed 25-step ranks of the graph after all link changes."""
     merged = merged_links(spark, base)
