@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linkrank.llm.tokens import LETTER, PartEncoder
+from linkrank.session import stored
 
 #: The part of all words that a word must make up to count as frequent.
 SHARE = 1e-6
@@ -132,8 +133,8 @@ def frequent_paths(docs: DataFrame, pieces: Pieces, text_col: str = "text", shar
     marks = bytes(np.flatnonzero(pieces.apart).tolist()).decode()
     word = F.lit((f" *[^ \\n]*?[A-Za-z](?=[{marks}])|" if marks else "") + WORD)
     words = docs.where(F.col(text_col) != "").select(F.explode(F.regexp_extract_all(text, word, F.lit(0))).alias("word"))
-    counts = words.where(F.length("word") <= LONG).groupBy("word").count()
-    total = docs.agg(F.sum(F.size(F.regexp_extract_all(text, word, F.lit(0))))).first()[0] or 0
+    counts = stored(words.where(F.length("word") <= LONG).groupBy("word").count(), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
     frequent = counts.where(F.col("count") >= max(share * total, 1)).select("word")
     return lattice_paths(frequent, _table(spark, pieces), pieces.longest)
 

@@ -13,7 +13,7 @@ from linkrank.llm.licenses import PHRASE, with_licenses
 from linkrank.llm.near_copies import near_copy_groups
 from linkrank.llm.resampling import resample
 from linkrank.llm.vector_copies import vector_copy_groups
-from linkrank.session import new_run_dir
+from linkrank.session import new_run_dir, stored
 from linkrank.sources.tables import read_table
 
 
@@ -95,7 +95,8 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text spelled out from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = tokenizer("piece_bpe_32k.model")
-    return pieces.decode(pieces.encode(docs, model).drop("text"), model)
+    # Stored in between, so that no task needs two Python workers at once.
+    return pieces.decode(stored(pieces.encode(docs, model).drop("text"), "pieces"), model)
 
 
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
