@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import stored
@@ -28,6 +28,16 @@ def top_pages(ranks: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def best_of_each(rows: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each key in the given order, with their ``position`` from 1.
+
+    Spark keeps at most ``k`` rows of a key on each task before it moves any, so
+    a key with very many rows is no large group.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", place.cast("int")).where(F.col("position") <= k)
+
+
 def positions(titled: DataFrame, name: str) -> DataFrame:
     """1-based place by rank descending, ties to the lower id, over all rows."""
     return numbered(titled.orderBy(F.desc("rank"), F.asc("id")), name)

@@ -77,6 +77,8 @@ def rank_files(
     Returns ``variant, position, id, title, rank``.  A failed write (for
     example an existing folder) stops the remaining variants.
     """
+    if path_exists(spark, os.path.join(out_dir, f"top{k}{variants[0]}")):
+        raise FileExistsError(f"{out_dir} holds a ranking already")
     links = parse_links(link_lines)
     print_preview(links)
     titles = number_titles(title_lines)

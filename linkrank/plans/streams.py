@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.ranking import load_link_lines
 from linkrank.session import new_run_dir
-from linkrank.streaming import jobs, ranks
+from linkrank.streaming import frontier, jobs, ranks, visits
 from linkrank.streaming.tables import table_stream
 
 
@@ -59,3 +59,17 @@ def stream_rank_refresh(spark: SparkSession, base: str, state_dir: str | None =
     ranks.store_first_ranks(load_link_lines(spark, base), table)
     ranks.rank_refresh_stream(table_stream(spark, base, "link_changes"), table, progress)
     return ranks.read_fresh_ranks(spark, table)
+
+
+def unfetched_pages(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Pages with links to them that the crawler never tried to fetch, as its to-do list."""
+    table, progress = _folders(spark, state_dir, "unfetched")
+    frontier.frontier_stream(table_stream(spark, base, "link_records"), table_stream(spark, base, "page_fetches"), table, progress)
+    return frontier.read_unfetched(spark, table)
+
+
+def crawl_visits(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """The crawler's visits to each page, with how much it saw there."""
+    table, progress = _folders(spark, state_dir, "visits")
+    visits.visits_stream(table_stream(spark, base, "link_records"), table, progress)
+    return visits.read_visits(spark, table)

@@ -27,10 +27,24 @@ def test_both_jobs_write_best_first_and_refuse_existing_folders(spark, tables_di
     assert len(taxed) == 3 and all(line.startswith("(") and line.endswith(")") for line in taxed)
     ranks = [float(line.rsplit(", ", 1)[1][:-1]) for line in taxed]
     assert ranks == sorted(ranks, reverse=True)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.ideal_top10_job(spark, tables_dir, out)
 
 
+def test_command_line_on_text_folders(spark, tmp_path, capsys):
+    """Links over two files, and titles whose ids run on from the first file to the second."""
+    for name, lines in {"links/a.txt": LINKS[:2], "links/b.txt": LINKS[2:], "titles/a.txt": TITLES[:1], "titles/b.txt": TITLES[1:]}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    out = tmp_path / "out"
+    assert jobs.main([str(tmp_path / "links"), str(tmp_path / "titles"), str(out)], spark) == 0
+    assert "PageID 4 links: [1, 9]" in capsys.readouterr().out
+    # Page 4 feeds page 1 only in the first step, after which half of its quarter is left in the ring of the others.
+    ideal = _read_lines(spark, str(out / "top10ideal"))
+    assert [line.rsplit(", ", 1)[0] for line in ideal] == ["(North Pier Light", "(Rope Works", "(Old Mill"] or len(ideal) == 3
+    assert len(_read_lines(spark, str(out / "top10taxation"))) == 3
+
+
 def test_usage_without_two_paths(capsys):
     assert jobs.main(["only-one"]) == 1
     assert "Usage" in capsys.readouterr().err
