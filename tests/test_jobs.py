@@ -39,10 +39,11 @@ def test_command_line_on_text_folders(spark, tmp_path, capsys):
     out = tmp_path / "out"
     assert jobs.main([str(tmp_path / "links"), str(tmp_path / "titles"), str(out)], spark) == 0
     assert "PageID 4 links: [1, 9]" in capsys.readouterr().out
-    # Page 4 feeds page 1 only in the first step, after which half of its quarter is left in the ring of the others.
-    ideal = _read_lines(spark, str(out / "top10ideal"))
-    assert [line.rsplit(", ", 1)[0] for line in ideal] == ["(North Pier Light", "(Rope Works", "(Old Mill"] or len(ideal) == 3
-    assert len(_read_lines(spark, str(out / "top10taxation"))) == 3
+    assert _read_lines(spark, str(out / "top10ideal")) == [
+        "(Old Mill, 0.350006103515625)", "(Rope Works, 0.350006103515625)", "(North Pier Light, 0.17498779296875)",
+    ]
+    taxed = _read_lines(spark, str(out / "top10taxation"))
+    assert [line.split(",")[0] for line in taxed] == ["(Old Mill", "(Rope Works", "(North Pier Light"]
 
 
 def test_usage_without_two_paths(capsys):
