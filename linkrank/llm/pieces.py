@@ -16,6 +16,7 @@ without spaces: a fold in SQL copies its state at each edge.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from math import inf
@@ -23,11 +24,13 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linkrank.llm.tokens import LETTER, PartEncoder
+from linkrank.llm.tokens import BLOCK, LETTER, PartEncoder
+from linkrank.llm.words import byte_blocks
 from linkrank.session import stored
 
 #: The part of all words that a word must make up to count as frequent.
@@ -35,7 +38,6 @@ SHARE = 1e-6
 LONG = 64
 SPACE = "\u2581"
 #: No piece holds a line feed, or a space after another character, so texts can be cut there.
-WORD = " *[^ \\n]+|\\n| +"
 
 
 @dataclass
@@ -126,17 +128,27 @@ def _begun(costs: dict[str, float]) -> dict[str, tuple]:
     return tree
 
 
-def frequent_paths(docs: DataFrame, pieces: Pieces, text_col: str = "text", share: float = SHARE) -> DataFrame:
+def word_counts(docs: DataFrame, pieces: Broadcast[Pieces], text_col: str = "text") -> DataFrame:
+    """``word, count`` for every distinct word, counted by block of texts before Spark adds the blocks up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = PieceEncoder(pieces.value, {})
+        for batch in batches:
+            for _, data, offsets in byte_blocks(cutter.prepared(batch.column(0)), BLOCK):
+                _, words = cutter.parts(data, offsets)
+                counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                yield pa.record_batch({"word": words.dictionary.cast(pa.large_string()).cast(pa.string()), "count": pa.array(counts, pa.int64())})
+
+    counted = docs.where(F.col(text_col) != "").select(text_col).mapInArrow(count, "word string, count bigint")
+    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def frequent_paths(docs: DataFrame, pieces: Broadcast[Pieces], text_col: str = "text", share: float = SHARE) -> DataFrame:
     """``word, cuts`` for the words that make up at least ``share`` of all, their lattices joined and folded in Spark."""
-    spark = docs.sparkSession
-    text = F.concat(F.lit(" "), F.replace(F.col(text_col), F.lit(SPACE), F.lit(" ")))
-    marks = bytes(np.flatnonzero(pieces.apart).tolist()).decode()
-    word = F.lit((f" *[^ \\n]*?[A-Za-z](?=[{marks}])|" if marks else "") + WORD)
-    words = docs.where(F.col(text_col) != "").select(F.explode(F.regexp_extract_all(text, word, F.lit(0))).alias("word"))
-    counts = stored(words.where(F.length("word") <= LONG).groupBy("word").count(), "words")
+    counts = stored(word_counts(docs, pieces, text_col).where(F.length("word").between(1, LONG)), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
     frequent = counts.where(F.col("count") >= max(share * total, 1)).select("word")
-    return lattice_paths(frequent, _table(spark, pieces), pieces.longest)
+    return lattice_paths(frequent, _table(docs.sparkSession, pieces.value), pieces.value.longest)
 
 
 def lattice_paths(words: DataFrame, table: DataFrame, longest: int) -> DataFrame:
@@ -191,15 +203,15 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", share: float = S
     A null text has null ids, an empty one none.  An input column ``ids`` is
     replaced.
     """
-    pieces = Pieces.load(model)
+    pieces = docs.sparkSession.sparkContext.broadcast(Pieces.load(model))
     paths = {word: list(cuts) for word, cuts in frequent_paths(docs, pieces, text_col, share).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, paths))
+    shared = docs.sparkSession.sparkContext.broadcast(paths)
     made: list[PieceEncoder] = []
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         if not made:
-            made.append(PieceEncoder(*shared.value))
+            made.append(PieceEncoder(pieces.value, shared.value))
         parts = []
         for _, found, bounds in made[0].encode(texts):
             parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32))))
@@ -215,13 +227,34 @@ def decode(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "t
     not UTF-8 become U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(Pieces.load(model).spelled)
+    made: list[pa.Array] = []
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        spelled, found = shared.value, []
-        for own in ids:
-            whole = b"".join([spelled[i] for i in own.values.to_pylist() if i is not None and 0 <= i < len(spelled)]) if own.is_valid else None
-            found.append(None if whole is None else whole.removeprefix(b" ").decode(errors="replace"))
-        return pa.array(found, pa.string())
+        if not made:
+            made.append(pa.array([*shared.value, b""], pa.large_binary()))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        firsts = np.append(np.flatnonzero(np.diff(ends // BLOCK, prepend=-1)), len(ids))
+        return pa.chunked_array([_spelled(ids[a:b], made[0]) for a, b in zip(firsts, firsts[1:], strict=False)], pa.string()).combine_chunks()
 
     return rows.withColumn(text_col, text(ids_col))
+
+
+def _spelled(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids; the last of ``spelled`` stands for ids that are silent."""
+    silent = len(spelled) - 1
+    flat = pc.fill_null(ids.flatten(), silent).to_numpy()
+    parts = spelled.take(pa.array(np.where((flat >= 0) & (flat < silent), flat, silent)))
+    bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
+    offsets = np.frombuffer(parts.buffers()[1], np.int64)[bounds + parts.offset]
+    data = np.frombuffer(parts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+    begun = np.flatnonzero(np.diff(offsets))
+    spaces = begun[data[offsets[begun]] == 32]  # texts that begin with the space put before them
+    data = np.delete(data, offsets[spaces])
+    offsets = offsets - np.append(0, np.cumsum(np.bincount(spaces, minlength=len(ids))))
+    whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        texts = whole.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # some bytes are not UTF-8
+        texts = pa.array([text.decode(errors="replace") for text in whole.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), texts, None)

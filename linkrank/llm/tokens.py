@@ -73,6 +73,14 @@ class PartEncoder:
         self.bounds[1] = 1
         self.held = 0
 
+    def parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """Where the parts of a block of texts begin, and the parts themselves."""
+        begins = np.append(self.cuts(data), False)
+        begins[offsets[:-1]] = True
+        starts = np.flatnonzero(begins[:-1])
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        return starts, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+
     def encode(self, texts: pa.Array, end: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For blocks of whole texts: the first one's row, all ids end to end, and the texts' bounds in them.
 
@@ -81,11 +89,7 @@ class PartEncoder:
         for first, data, offsets in byte_blocks(self.prepared(texts), BLOCK):
             if self.held > MEMO_BYTES:
                 self.forget()
-            begins = np.append(self.cuts(data), False)
-            begins[offsets[:-1]] = True
-            starts = np.flatnonzero(begins[:-1])
-            buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
-            parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+            starts, parts = self.parts(data, offsets)
             code = self._codes(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
             stops = np.searchsorted(starts, offsets[1:])
             code = np.insert(code, stops, 0)

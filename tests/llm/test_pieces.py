@@ -34,6 +34,15 @@ def test_ids_equal_the_library_and_decode_back(spark, model, share):
         assert back[i].again == (None if text is None else text.replace("\u2581", " "))
 
 
+def test_odd_ids_are_spelled_out(spark, model):
+    """Control ids, ids outside the model, nulls and half a character, made up for the test."""
+    library = SentencePieceProcessor(model_file=model)
+    word, byte = library.encode("the"), library.piece_to_id("<0xE6>")
+    lists = [[1, *word, -5, 10**6, None], [], None, [byte], [*word, byte, *word], word]
+    rows = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>").coalesce(1)
+    assert [r.text for r in pieces.decode(rows, model).orderBy("n").collect()] == ["the", "", None, "\ufffd", "the\ufffd the", "the"]
+
+
 def test_empty_table(spark, model):
     none = spark.createDataFrame([], "text string")
     assert pieces.decode(pieces.encode(none, model), model).count() == 0
