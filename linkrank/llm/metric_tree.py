@@ -138,7 +138,8 @@ def _of_one_length(rows: DataFrame, asked: DataFrame, k: int, tree: int, block:
         .agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
         .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))).alias("tree"), "asked")
     )
-    return dealt.join(planted, "tree").select("asked.id", "asked.vector", "nodes").mapInArrow(_search(shared, k, longest), "query_id long, id long, score long")
+    # A broadcast would hold every block once for each tree, which no estimate of its size foresees.
+    return dealt.join(planted.hint("merge"), "tree").select("asked.id", "asked.vector", "nodes").mapInArrow(_search(shared, k, longest), "query_id long, id long, score long")
 
 
 def _plant(longest: float):

@@ -32,6 +32,16 @@ def test_matches_scoring_every_row(spark, tree):
     assert sorted(map(tuple, got.collect())) == plain(data, 5)
 
 
+def test_query_blocks_are_not_broadcast(spark, capsys):
+    """Every tree gets a copy of every block, which together outgrow the machine that starts the job."""
+    rows = np.random.default_rng(5).normal(size=(600, 4)).tolist()
+    found = highest_products(spark.createDataFrame([(i, v, "") for i, v in enumerate(rows)], SCHEMA), F.lit(True), tree=60, block=60)
+    assert len(found.collect()) == 3000
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_few_rows(spark):
     assert highest_products(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     mixed = spark.createDataFrame([(1, [1.0], ""), (2, [2.0], ""), (3, [1.0, 0.0], ""), (4, [0.0, 1.0], ""), (5, [9.0] * 3, "")], SCHEMA)
