@@ -10,17 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_EDGES = 100_000
+#: Edges that one task of a ranking step passes rank along.
+TASK_EDGES = 4_000_000
 
 
 def pinned(frame: DataFrame) -> DataFrame:
     """Checkpoint reliably (parsing is not redone after a lost executor) and cache.
 
     The checkpoint also turns the frame into a leaf of later plans, so each
-    step's plan stays small; its hash partitioning and order are kept.
+    step's plan stays small.
     """
     cached = frame.persist(StorageLevel.MEMORY_AND_DISK)
     saved = cached.checkpoint(eager=True)
@@ -30,6 +32,21 @@ def pinned(frame: DataFrame) -> DataFrame:
     return saved
 
 
+def marked_onward(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``onward``: whether the destination has links itself, along which it passes on what it gets."""
+    sources = edges.select(F.col("src").alias("dst"), F.lit(True).alias("onward")).distinct()
+    return edges.join(sources, "dst", "left").withColumn("onward", F.col("onward").isNotNull())
+
+
+def ranking_partitions(spark: SparkSession, edges: int) -> int:
+    """As few partitions for so many edges as keep every core busy and tasks small.
+
+    Each partition sends a row per page it links to, so more of them move more rows.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-edges // TASK_EDGES)))
+
+
 @dataclass
 class SplitEdges:
     edges: DataFrame  # the given columns and chunk, partitioned by src and chunk
@@ -51,7 +68,11 @@ class SplitEdges:
 
 
 def split_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES, partitions: int | None = None) -> SplitEdges:
-    """``edges`` (``src, dst`` and more) in chunks of about ``chunk_edges``; reads them twice."""
+    """``edges`` (``src, dst`` and more) in chunks of about ``chunk_edges``; reads them twice.
+
+    The chunks are cached and not checkpointed: a checkpoint forgets how they
+    are partitioned, and each join would then move every edge again.
+    """
     p = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     busy = pinned(
         edges.groupBy("src")
@@ -60,4 +81,6 @@ def split_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES, partitions: in
     )
     chunk = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("chunks")), F.lit(0)).cast("int")
     dealt = edges.join(busy, "src", "left").withColumn("chunk", chunk).drop("chunks")
-    return SplitEdges(pinned(dealt.repartition(p, "src", "chunk").sortWithinPartitions("src", "chunk")), busy)
+    dealt = dealt.repartition(p, "src", "chunk").sortWithinPartitions("src", "chunk").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt.count()
+    return SplitEdges(dealt, busy)

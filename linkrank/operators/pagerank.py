@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, pinned, split_edges
+from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, pinned, ranking_partitions, split_edges
 from linkrank.session import ensure_checkpoint_dir, stored
 
 BETA = 0.85
@@ -63,7 +63,8 @@ def prepare_graph(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> LinkGraph
         "src", F.size("dsts").cast("int").alias("out_degree"), F.explode("dsts").alias("dst")
     )
     sources = lines.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
-    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges), pinned(sources))
+    partitions = ranking_partitions(links.sparkSession, int(totals["e"]))
+    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges, partitions), pinned(sources))
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from linkrank.operators import pagerank as PR
+from linkrank.operators.fanout import split_edges
 from linkrank.operators.links import parse_links
 from tests.conftest import lines_frame
 
@@ -23,3 +24,20 @@ def test_dominant_source_in_tiny_chunks(spark):
     assert graph.edges.edges.select("chunk").distinct().count() > 5
     assert {r.id: r["rank"] for r in PR.run_ranks(graph, "taxation", 3).collect()} == pytest.approx(ranks)
     graph.release()
+
+
+def test_joins_leave_the_edges_where_they_are(spark, capsys):
+    """The edges' side of the join, printed first, has no exchange above the cached rows."""
+    edges = split_edges(spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "src bigint, dst bigint"), partitions=3)
+    values = spark.createDataFrame([(1, 0.5)], "id bigint, rank double")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = edges.with_values(values)
+        joined.explain()
+        assert sorted(r.dst for r in joined.collect()) == [2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    above = capsys.readouterr().out.split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above and "Exchange" not in above
+    edges.release()
