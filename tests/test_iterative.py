@@ -8,6 +8,7 @@ import pytest
 from linkrank.operators import converged as CV
 from linkrank.operators import traversal as T
 from linkrank.operators.components import connected_components
+from linkrank.operators.fanout import marked_onward
 from linkrank.operators.links import parse_links
 from tests.conftest import lines_frame
 
@@ -76,6 +77,16 @@ def test_normalized_and_personalized(spark, links):
         assert got[v] == pytest.approx(seeded[ix[v]], rel=1e-6)
 
 
+def test_pages_outside_the_loop(spark):
+    """Without a page that both gets and passes on rank, one step after the loop gives all ranks."""
+    edges = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (4, 3, 1.0)], "src bigint, dst bigint, w double")
+    assert marked_onward(edges).where("onward").isEmpty()
+    pages = spark.createDataFrame([(i, 1.0) for i in range(1, 6)], "id bigint, s double")
+    assert _got(CV.iterate(edges, pages, 0.5, 1e-8)) == pytest.approx({1: 1.0, 2: 1.25, 3: 1.75, 4: 1.0, 5: 1.0})
+    chain = marked_onward(spark.createDataFrame([(1, 2), (2, 2), (2, 3)], "src bigint, dst bigint"))
+    assert sorted(map(tuple, chain.select("src", "dst", "onward").collect())) == [(1, 2, True), (2, 2, True), (2, 3, False)]
+
+
 def test_hits(links):
     _, ids, ix, _ = _model(GRAPH)
     pairs = {(s, d) for s, ds in _model(GRAPH)[0] for d in ds if s != d}
