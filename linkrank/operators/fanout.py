@@ -1,8 +1,10 @@
 """Edges dealt so that no source's links pile up in one task.
 
-A source's edges are cut into chunks by their number and partitioned by
-source and chunk, once.  Each step sends a source's value to every chunk of
-it, one small row per chunk, and the join with the edges then moves no edge.
+Edges are partitioned by source, once.  Values grouped by page into as many
+partitions meet them there, and a step moves neither.  If some sources have
+very many edges, these are cut into chunks by their number and partitioned by
+source and chunk.  Each step then sends a source's value to every chunk of it,
+one small row per chunk, and the join still moves no edge.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.session import shuffled_into
+
 CHUNK_EDGES = 100_000
 #: Edges that one task of a ranking step passes rank along.
 TASK_EDGES = 4_000_000
@@ -49,14 +53,17 @@ def ranking_partitions(spark: SparkSession, edges: int) -> int:
 
 @dataclass
 class SplitEdges:
-    edges: DataFrame  # the given columns and chunk, partitioned by src and chunk
+    edges: DataFrame  # the given columns, partitioned by src; with busy sources also chunk, by src and chunk
     busy: DataFrame  # src, chunks: the sources with more than one chunk
+    partitions: int
 
     def with_values(self, values: DataFrame) -> DataFrame:
         """Every edge whose source is an ``id`` of ``values``, with the other columns of that row."""
+        sent = values.withColumnRenamed("id", "src")
+        if "chunk" not in self.edges.columns:
+            return self.edges.join(sent, "src")
         sent = (
-            values.withColumnRenamed("id", "src")
-            .join(self.busy, "src", "left")
+            sent.join(self.busy, "src", "left")
             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)))
             .drop("chunks")
         )
@@ -67,20 +74,34 @@ class SplitEdges:
         self.busy.unpersist()
 
 
-def split_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES, partitions: int | None = None) -> SplitEdges:
+def split_edges(
+    edges: DataFrame, chunk_edges: int = CHUNK_EDGES, partitions: int | None = None, marked: bool = False
+) -> SplitEdges:
     """``edges`` (``src, dst`` and more) in chunks of about ``chunk_edges``; reads them twice.
 
+    ``marked`` adds ``onward``, as ``marked_onward`` does, and ``linked``:
+    whether any edge leads to the source.
+
     The chunks are cached and not checkpointed: a checkpoint forgets how they
     are partitioned, and each join would then move every edge again.
     """
-    p = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = edges.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     busy = pinned(
         edges.groupBy("src")
         .agg(F.ceil(F.count(F.lit(1)) / chunk_edges).cast("int").alias("chunks"))
         .where("chunks > 1")
     )
-    chunk = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("chunks")), F.lit(0)).cast("int")
-    dealt = edges.join(busy, "src", "left").withColumn("chunk", chunk).drop("chunks")
-    dealt = dealt.repartition(p, "src", "chunk").sortWithinPartitions("src", "chunk").persist(StorageLevel.MEMORY_AND_DISK)
-    dealt.count()
-    return SplitEdges(dealt, busy)
+    dealt, by = marked_onward(edges) if marked else edges, ["src"]
+    if not busy.isEmpty():
+        chunk = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("chunks")), F.lit(0)).cast("int")
+        dealt, by = dealt.join(busy, "src", "left").withColumn("chunk", chunk).drop("chunks"), ["src", "chunk"]
+    dealt = dealt.repartition(p, *by)
+    with shuffled_into(spark, p):
+        if marked:
+            linked = edges.select(F.col("dst").alias("src"), F.lit(True).alias("linked")).distinct()
+            dealt = dealt.join(linked, "src", "left").withColumn("linked", F.col("linked").isNotNull())
+            dealt = dealt.repartition(p, *by) if len(by) > 1 else dealt
+        dealt = dealt.sortWithinPartitions(*by).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt.count()
+    return SplitEdges(dealt, busy, p)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +61,18 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     folder = new_run_dir(frame.sparkSession, purpose)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def shuffled_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Jobs run inside shuffle into so many partitions.
+
+    Rows grouped by a key then lie where cached rows dealt by that key into as
+    many partitions lie, and a join of the two moves neither.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -1,10 +1,14 @@
 """A source whose links are dealt over many chunks passes on the same ranks."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import pagerank as PR
 from linkrank.operators.fanout import split_edges
 from linkrank.operators.links import parse_links
+from linkrank.session import shuffled_into
 from tests.conftest import lines_frame
 
 
@@ -41,3 +45,24 @@ def test_joins_leave_the_edges_where_they_are(spark, capsys):
     above = capsys.readouterr().out.split("InMemoryTableScan")[0]
     assert "SortMergeJoin" in above and "Exchange" not in above
     edges.release()
+
+
+def test_steps_move_only_what_pages_receive(spark, capsys):
+    """Two steps in a row shuffle twice: values that were grouped by page already lie where its edges are."""
+    edges = split_edges(spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 1)], "src bigint, dst bigint"), partitions=3)
+    step = lambda values: edges.with_values(values).groupBy(F.col("dst").alias("id")).agg(F.sum("rank").alias("rank"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with shuffled_into(spark, edges.partitions):
+            first = step(spark.createDataFrame([(1, 0.5), (2, 0.25)], "id bigint, rank double")).persist()
+            first.count()
+            after = step(step(first))
+            after.explain()
+            assert {r.id: r["rank"] for r in after.collect()} == {2: 0.75, 3: 0.75, 1: 0.5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "chunk" not in plan and len(re.findall(r"(?<!ReusedExchange )Exchange hashpartitioning\(dst", plan.split("InMemoryRelation")[0])) <= 2
+    first.unpersist()
+    edges.release()
