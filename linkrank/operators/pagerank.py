@@ -13,11 +13,11 @@ count, and a source written on ``m`` lines starts with ``m/N`` (its ``m``
 start rows each pass their rank along each of its lines).
 
 Plan shape: the link lines are evaluated once and stored, and their entries
-are cut into chunks per source (see ``fanout``), so a source with a huge
-out-degree is spread over many tasks.  Contributions are pre-aggregated per
-destination before the shuffle, which absorbs pages with huge in-degree.
-Lineage is cut with ``checkpoint`` into the shared checkpoint folder every
-few steps.
+are partitioned by source (see ``fanout``), one with a huge out-degree in
+several chunks.  Contributions are pre-aggregated per destination before the
+shuffle, which absorbs pages with huge in-degree, and are all that a step
+moves.  Ranks are stored in the shared checkpoint folder every few steps,
+which cuts lineage.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, pinned, ranking_partitions, split_edges
-from linkrank.session import ensure_checkpoint_dir, stored
+from linkrank.session import ensure_checkpoint_dir, shuffled_into, stored
 
 BETA = 0.85
 ITERATIONS = 25
@@ -44,7 +44,7 @@ class LinkGraph:
 
     n: int
     entries: int
-    edges: SplitEdges  # src, dst, out_degree: one row per entry of each line
+    edges: SplitEdges  # src, dst, out_degree, linked, onward: one row per entry of each line
     sources: DataFrame  # id, lines: one row per distinct source
 
     def release(self) -> None:
@@ -64,7 +64,7 @@ def prepare_graph(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> LinkGraph
     )
     sources = lines.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
     partitions = ranking_partitions(links.sparkSession, int(totals["e"]))
-    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges, partitions), pinned(sources))
+    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges, partitions, marked=True), pinned(sources))
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -75,48 +75,25 @@ def initial_ranks(graph: LinkGraph) -> DataFrame:
     return graph.sources.select("id", (F.col("lines") * F.lit(start)).alias("rank"))
 
 
-def contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """``(id, share)``: rank divided by the line's entries, along every entry."""
-    return graph.edges.with_values(ranks).select(
+def contributions(graph: LinkGraph, ranks: DataFrame, among: str = "true") -> DataFrame:
+    """``(id, share)``: rank divided by the line's entries, along every entry ``among`` the given ones."""
+    return graph.edges.with_values(ranks).where(among).select(
         F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
 
 
-def ideal_step(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    return contributions(graph, ranks).groupBy("id").agg(F.sum("share").alias("rank"))
+def _received(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("id").agg(F.sum("share").alias("share"))
 
 
-def taxation_step(graph: LinkGraph, ranks: DataFrame, beta: float = BETA) -> DataFrame:
-    """Every source and every receiver gets ``beta * c + (1.0 - beta) / N``.
+def stored_every(k: int) -> Callable[..., DataFrame]:
+    """Run ``k`` steps as one job and cut lineage by storing the ranks after them.
 
-    A zero share per source keeps pages that received nothing, without a
-    second join.
-    """
-    floor = (1.0 - beta) / graph.n
-    zero = graph.sources.select("id", F.lit(0.0).alias("share"))
-    return (
-        contributions(graph, ranks)
-        .unionByName(zero)
-        .groupBy("id")
-        .agg((F.lit(beta) * F.sum("share") + F.lit(floor)).alias("rank"))
-    )
-
-
-def checkpoint_every(k: int) -> Callable[..., DataFrame]:
-    """Run ``k`` steps as one job and cut lineage with a reliable checkpoint after them.
-
-    A step reads the ranks before it once, so the steps between need no
-    cache.  The checkpoint reads cached rows, as it would else run its job
-    twice.
+    A step reads the ranks before it once, so the steps between need no cache.
     """
 
     def keep(step: int, ranks: DataFrame, last: bool = False) -> DataFrame:
-        if step % k and not last:
-            return ranks
-        cached = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
+        return stored(ranks, "ranks") if last or step % k == 0 else ranks
 
     return keep
 
@@ -129,27 +106,73 @@ def run_ranks(
     start: DataFrame | None = None,
     first_step: int = 1,
     keep: Callable[..., DataFrame] | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Ranks after ``iterations`` synchronous steps of ``variant``.
 
+    Before the last step only the ranks of pages that are linked to and have
+    links themselves are worked out, unless ``whole`` asks for all of them:
+    other pages pass nothing on, or the same at each step.
+
     ``start``/``first_step`` resume from saved ranks; ``keep(step, ranks,
     last)`` decides how each step's ranks are materialised.
     """
     if variant not in ("ideal", "taxation"):
         raise ValueError(f"unknown variant {variant!r}")
-    keep = keep or checkpoint_every(5)
+    keep = keep or stored_every(5)
     ranks = initial_ranks(graph) if start is None else start
     if graph.n == 0:
         return ranks
-    for step in range(first_step, iterations + 1):
-        if variant == "ideal":
-            ranks = ideal_step(graph, ranks)
-        else:
-            ranks = taxation_step(graph, ranks, beta)
-        ranks = keep(step, ranks, last=step == iterations)
+    floors = Floors(graph, beta) if variant == "taxation" else None
+    try:
+        with shuffled_into(graph.sources.sparkSession, graph.edges.partitions):
+            for step in range(first_step, iterations + 1):
+                everywhere = whole or step == iterations
+                # From the second step on, pages without links to them have no rank but the floor.
+                among = " and ".join(["true"] + ["linked"] * (step > 1) + ["onward"] * (not everywhere))
+                shares = contributions(graph, ranks, among)
+                if floors is None:
+                    ranks = _received(shares).withColumnRenamed("share", "rank")
+                else:
+                    ranks = floors.taxed(shares, step, everywhere)
+                ranks = keep(step, ranks, last=step == iterations)
+    finally:
+        if floors is not None:
+            floors.release()
     return ranks
 
 
+class Floors:
+    """What taxed pages get at every step whatever the ranks: the floor, and the shares of pages that have no more."""
+
+    def __init__(self, graph: LinkGraph, beta: float) -> None:
+        self.graph, self.beta, self.floor = graph, beta, (1.0 - beta) / graph.n
+        self.settled: DataFrame | None = None
+
+    def taxed(self, shares: DataFrame, step: int, everywhere: bool) -> DataFrame:
+        """``beta * c + (1.0 - beta) / N`` for every page, or for those that pass on what they get."""
+        edges, constant = self.graph.edges.edges, F.lit(self.floor) / F.col("out_degree")
+        rank = (F.lit(self.beta) * F.col("share") + F.lit(self.floor)).alias("rank")
+        if everywhere:
+            # A zero share per source keeps pages that received nothing, without a second join.
+            shares = shares.unionByName(self.graph.sources.select("id", F.lit(0.0).alias("share")))
+            if step > 1:
+                shares = shares.unionByName(edges.where("not linked").select(F.col("dst").alias("id"), constant.alias("share")))
+            return _received(shares).select("id", rank)
+        if step == 1:
+            return _received(shares).select("id", rank)
+        if self.settled is None:
+            own = F.sum(F.when(F.col("linked"), 0.0).otherwise(constant)).alias("own")
+            settled = edges.where("onward").groupBy(F.col("dst").alias("id")).agg(own)
+            self.settled = settled.sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
+        received = self.settled.join(_received(shares), "id", "left")
+        return received.select("id", (F.coalesce("share", F.lit(0.0)) + F.col("own")).alias("share")).select("id", rank)
+
+    def release(self) -> None:
+        if self.settled is not None:
+            self.settled.unpersist()
+
+
 def pagerank(
     links: DataFrame,
     variant: str,

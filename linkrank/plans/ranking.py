@@ -149,7 +149,7 @@ def rank_mass_by_step(spark: SparkSession, base: str, iterations: int = PR.ITERA
                 )
                 return ranks
 
-            PR.run_ranks(graph, variant, iterations, keep=keep)
+            PR.run_ranks(graph, variant, iterations, keep=keep, whole=True)
             if n == 0:
                 for step in range(1, iterations + 1):
                     summaries.append(

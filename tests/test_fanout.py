@@ -66,3 +66,15 @@ def test_steps_move_only_what_pages_receive(spark, capsys):
     assert "chunk" not in plan and len(re.findall(r"(?<!ReusedExchange )Exchange hashpartitioning\(dst", plan.split("InMemoryRelation")[0])) <= 2
     first.unpersist()
     edges.release()
+
+
+def test_ranks_of_every_step_and_of_the_last_agree(spark):
+    """Pages left out before the last step have their ranks after it, also those of several lines or none linking to them."""
+    links = parse_links(lines_frame(spark, ["1: 2 3", "1: 2", "2: 3 4", "3: 1", "5: 1 5", "6: 2", "7:", "8: 7"]))
+    graph = PR.prepare_graph(links)
+    for variant in ("ideal", "taxation"):
+        for steps in (1, 2, 3):
+            some = {r.id: r["rank"] for r in PR.run_ranks(graph, variant, steps).collect()}
+            assert some == pytest.approx({r.id: r["rank"] for r in PR.run_ranks(graph, variant, steps, whole=True).collect()})
+            assert variant == "ideal" or some.keys() == set(range(1, 9))
+    graph.release()
