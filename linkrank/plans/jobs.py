@@ -27,7 +27,7 @@ from linkrank.operators import pagerank as PR
 from linkrank.operators.links import parse_links
 from linkrank.operators.report import top_pages
 from linkrank.operators.titles import number_titles
-from linkrank.session import new_run_dir
+from linkrank.session import ensure_checkpoint_dir, new_run_dir, stored
 from linkrank.sources import tables
 from linkrank.sources.files import complete_attempts, file_system, path_exists, rename_path, write_small_text
 from linkrank.sources.text import read_text_lines, write_text_lines
@@ -79,7 +79,8 @@ def rank_files(
     """
     if path_exists(spark, os.path.join(out_dir, f"top{k}{variants[0]}")):
         raise FileExistsError(f"{out_dir} holds a ranking already")
-    links = parse_links(link_lines)
+    ensure_checkpoint_dir(spark)
+    links = stored(parse_links(link_lines), "lines")
     print_preview(links)
     titles = number_titles(title_lines)
     graph = PR.prepare_graph(links)
