@@ -87,6 +87,29 @@ def test_pages_outside_the_loop(spark):
     assert sorted(map(tuple, chain.select("src", "dst", "onward").collect())) == [(1, 2, True), (2, 2, True), (2, 3, False)]
 
 
+def test_groups_that_keep_their_rank_settle_soon(spark):
+    """Changes in a closed group shrink by 0.85 a step only, which would take over 100 steps."""
+    ring = [(1, 2, 1.0), (2, 3, 0.5), (2, 1, 0.5), (3, 1, 1.0), (4, 1, 1.0)]
+    edges = spark.createDataFrame(ring, "src bigint, dst bigint, w double")
+    pages = spark.createDataFrame([(i, 0.15, float(i == 4)) for i in range(1, 5)], "id bigint, even double, one double")
+    w = np.zeros((4, 4))
+    for src, dst, weight in ring:
+        w[dst - 1, src - 1] = weight
+    found = CV.iterate_all(edges, pages, 0.85, 1e-6, max_steps=80).orderBy("id").collect()
+    for name, s in (("even", np.full(4, 0.15)), ("one", np.array([0.0, 0.0, 0.0, 1.0]))):
+        assert [r[name] for r in found] == pytest.approx(list(np.linalg.solve(np.eye(4) - 0.85 * w, s)), rel=1e-6)
+
+
+def test_rankings_of_one_loop_equal_single_ones(spark, links):
+    _, ids, _, w = _model(GRAPH)
+    seeds = spark.createDataFrame([(1,), (99,)], "id bigint")
+    wanted = {"all": None, "one": seeds, "none": seeds.where("id = 99")}
+    found = CV.seeded_pageranks(CV.merged_edges(links), CV.graph_page_ids(links), wanted).orderBy("id").collect()
+    assert [r["all"] for r in found] == pytest.approx(list(_seeded(w, np.full(len(ids), 1.0 / len(ids)))), rel=1e-6)
+    assert [r.one for r in found] == pytest.approx(list(_seeded(w, np.array([float(v == 1) for v in ids]))), rel=1e-6)
+    assert {r.none for r in found} == {0.0}
+
+
 def test_hits(links):
     _, ids, ix, _ = _model(GRAPH)
     pairs = {(s, d) for s, ds in _model(GRAPH)[0] for d in ds if s != d}
