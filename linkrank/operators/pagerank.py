@@ -12,25 +12,23 @@ Nothing is renormalised: dead ends leak, repeated entries and self links
 count, and a source written on ``m`` lines starts with ``m/N`` (its ``m``
 start rows each pass their rank along each of its lines).
 
-Plan shape: the link lines are evaluated once and stored, and their entries
-are partitioned by source (see ``fanout``), one with a huge out-degree in
-several chunks.  Contributions are pre-aggregated per destination before the
-shuffle, which absorbs pages with huge in-degree, and are all that a step
-moves.  Ranks are stored in the shared checkpoint folder every few steps,
-which cuts lineage.
+The link lines are evaluated once and stored, and dealt into blocks (see
+``rank_blocks``).  All steps run as one job that moves nothing but the sums of
+what each block's pages pass on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, pinned, ranking_partitions, split_edges
+from linkrank.operators.fanout import CHUNK_EDGES, SplitEdges, split_edges
+from linkrank.operators.rank_blocks import RankBlocks, Step, damped, rank_blocks
 from linkrank.session import ensure_checkpoint_dir, shuffled_into, stored
 
 BETA = 0.85
@@ -40,62 +38,48 @@ RANK_SCHEMA = StructType([StructField("id", LongType()), StructField("rank", Dou
 
 @dataclass
 class LinkGraph:
-    """Persisted inputs of the rank loop."""
+    """Stored inputs of the rank steps."""
 
     n: int
     entries: int
-    edges: SplitEdges  # src, dst, out_degree, linked, onward: one row per entry of each line
-    sources: DataFrame  # id, lines: one row per distinct source
+    lines: DataFrame  # src, dsts
+    chunk_edges: int
+    blocks: RankBlocks
+
+    @cached_property
+    def edges(self) -> SplitEdges:
+        """``src, dst, out_degree``: one row per entry of each line, to look at single links."""
+        entries = self.lines.select("src", F.size("dsts").cast("int").alias("out_degree"), F.explode("dsts").alias("dst"))
+        return split_edges(entries, self.chunk_edges)
 
     def release(self) -> None:
-        self.edges.release()
-        self.sources.unpersist()
+        self.blocks.release()
+        if "edges" in self.__dict__:
+            self.edges.release()
 
 
 def prepare_graph(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> LinkGraph:
-    """Evaluate the lines once (which validates each), then persist edges and sources."""
+    """Evaluate the lines once (which validates each), and deal them into blocks."""
     ensure_checkpoint_dir(links.sparkSession)
     lines = stored(links.select("src", "dsts"), "lines")
     totals = lines.agg(
         F.count("src").alias("n"), F.coalesce(F.sum(F.size("dsts")), F.lit(0)).alias("e")
     ).first()
-    edges = lines.select(
-        "src", F.size("dsts").cast("int").alias("out_degree"), F.explode("dsts").alias("dst")
-    )
-    sources = lines.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
-    partitions = ranking_partitions(links.sparkSession, int(totals["e"]))
-    return LinkGraph(int(totals["n"]), int(totals["e"]), split_edges(edges, chunk_edges, partitions, marked=True), pinned(sources))
+    weighted = lines.withColumn("w", F.lit(1.0) / F.greatest(F.size("dsts"), F.lit(1)))
+    blocks = rank_blocks(weighted, int(totals["e"]), chunk_edges)
+    return LinkGraph(int(totals["n"]), int(totals["e"]), lines, chunk_edges, blocks)
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
     """One row per distinct source: its number of lines times 1/N."""
-    if graph.n == 0:
-        return graph.sources.sparkSession.createDataFrame([], RANK_SCHEMA)
-    start = 1.0 / graph.n
-    return graph.sources.select("id", (F.col("lines") * F.lit(start)).alias("rank"))
-
-
-def contributions(graph: LinkGraph, ranks: DataFrame, among: str = "true") -> DataFrame:
-    """``(id, share)``: rank divided by the line's entries, along every entry ``among`` the given ones."""
-    return graph.edges.with_values(ranks).where(among).select(
-        F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("share")
-    )
-
-
-def _received(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("id").agg(F.sum("share").alias("share"))
-
-
-def stored_every(k: int) -> Callable[..., DataFrame]:
-    """Run ``k`` steps as one job and cut lineage by storing the ranks after them.
-
-    A step reads the ranks before it once, so the steps between need no cache.
-    """
+    start = 1.0 / max(graph.n, 1)
+    return graph.lines.groupBy(F.col("src").alias("id")).agg((F.count(F.lit(1)) * F.lit(start)).alias("rank"))
 
-    def keep(step: int, ranks: DataFrame, last: bool = False) -> DataFrame:
-        return stored(ranks, "ranks") if last or step % k == 0 else ranks
 
-    return keep
+def _step(graph: LinkGraph, variant: str, beta: float) -> Step:
+    if variant not in ("ideal", "taxation"):
+        raise ValueError(f"unknown variant {variant!r}")
+    return damped(1.0) if variant == "ideal" else damped(beta, (1.0 - beta) / max(graph.n, 1))
 
 
 def run_ranks(
@@ -110,67 +94,37 @@ def run_ranks(
 ) -> DataFrame:
     """Ranks after ``iterations`` synchronous steps of ``variant``.
 
-    Before the last step only the ranks of pages that are linked to and have
-    links themselves are worked out, unless ``whole`` asks for all of them:
-    other pages pass nothing on, or the same at each step.
-
     ``start``/``first_step`` resume from saved ranks; ``keep(step, ranks,
-    last)`` decides how each step's ranks are materialised.
+    last)`` stores the ranks of each step and returns them for the next one.
+    With ``whole`` every step's ranks are stored although no ``keep`` is given.
     """
-    if variant not in ("ideal", "taxation"):
-        raise ValueError(f"unknown variant {variant!r}")
-    keep = keep or stored_every(5)
+    step, blocks = _step(graph, variant, beta), graph.blocks
     ranks = initial_ranks(graph) if start is None else start
-    if graph.n == 0:
+    if graph.n == 0 or first_step > iterations:
         return ranks
-    floors = Floors(graph, beta) if variant == "taxation" else None
-    try:
-        with shuffled_into(graph.sources.sparkSession, graph.edges.partitions):
-            for step in range(first_step, iterations + 1):
-                everywhere = whole or step == iterations
-                # From the second step on, pages without links to them have no rank but the floor.
-                among = " and ".join(["true"] + ["linked"] * (step > 1) + ["onward"] * (not everywhere))
-                shares = contributions(graph, ranks, among)
-                if floors is None:
-                    ranks = _received(shares).withColumnRenamed("share", "rank")
-                else:
-                    ranks = floors.taxed(shares, step, everywhere)
-                ranks = keep(step, ranks, last=step == iterations)
-    finally:
-        if floors is not None:
-            floors.release()
-    return ranks
-
-
-class Floors:
-    """What taxed pages get at every step whatever the ranks: the floor, and the shares of pages that have no more."""
-
-    def __init__(self, graph: LinkGraph, beta: float) -> None:
-        self.graph, self.beta, self.floor = graph, beta, (1.0 - beta) / graph.n
-        self.settled: DataFrame | None = None
-
-    def taxed(self, shares: DataFrame, step: int, everywhere: bool) -> DataFrame:
-        """``beta * c + (1.0 - beta) / N`` for every page, or for those that pass on what they get."""
-        edges, constant = self.graph.edges.edges, F.lit(self.floor) / F.col("out_degree")
-        rank = (F.lit(self.beta) * F.col("share") + F.lit(self.floor)).alias("rank")
-        if everywhere:
-            # A zero share per source keeps pages that received nothing, without a second join.
-            shares = shares.unionByName(self.graph.sources.select("id", F.lit(0.0).alias("share")))
-            if step > 1:
-                shares = shares.unionByName(edges.where("not linked").select(F.col("dst").alias("id"), constant.alias("share")))
-            return _received(shares).select("id", rank)
-        if step == 1:
-            return _received(shares).select("id", rank)
-        if self.settled is None:
-            own = F.sum(F.when(F.col("linked"), 0.0).otherwise(constant)).alias("own")
-            settled = edges.where("onward").groupBy(F.col("dst").alias("id")).agg(own)
-            self.settled = settled.sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
-        received = self.settled.join(_received(shares), "id", "left")
-        return received.select("id", (F.coalesce("share", F.lit(0.0)) + F.col("own")).alias("share")).select("id", rank)
-
-    def release(self) -> None:
-        if self.settled is not None:
-            self.settled.unpersist()
+    if keep is None and whole:
+        keep = lambda number, ranks, last=False: stored(ranks, "ranks")
+    # Pages without a rank have 0 within the blocks.
+    held = lambda sums: blocks.values(sums, step, ["rank"]).where("rank > 0")
+    with shuffled_into(graph.lines.sparkSession, blocks.blocks):
+        if keep is not None:
+            for number in range(first_step, iterations + 1):
+                ranks = keep(number, held(blocks.first_sums(ranks)), last=number == iterations)
+            return ranks
+        sums = blocks.first_sums(ranks)
+        for _ in range(first_step, iterations):
+            sums = blocks.next_sums(sums, step)
+        return stored(held(sums), "ranks")
+
+
+def rank_mass(graph: LinkGraph, variant: str, iterations: int = ITERATIONS, beta: float = BETA) -> DataFrame:
+    """``step, pages, total``: how many pages hold rank after each step, and how much."""
+    step = _step(graph, variant, beta)
+    with shuffled_into(graph.lines.sparkSession, graph.blocks.blocks):
+        sums = graph.blocks.first_sums(initial_ranks(graph))
+        for _ in range(1, iterations):
+            sums = graph.blocks.next_sums(sums, step, note="totals")
+        return stored(graph.blocks.totals(sums, step), "mass")
 
 
 def pagerank(
@@ -180,7 +134,7 @@ def pagerank(
     beta: float = BETA,
     graph: LinkGraph | None = None,
 ) -> DataFrame:
-    """Ranks ``(id, rank)`` of one variant; the result is checkpointed."""
+    """Ranks ``(id, rank)`` of one variant; the result is stored."""
     own = graph is None
     graph = graph or prepare_graph(links)
     try:
