@@ -119,55 +119,22 @@ def link_line_check(spark: SparkSession, base: str) -> DataFrame:
 def rank_mass_by_step(spark: SparkSession, base: str, iterations: int = PR.ITERATIONS) -> DataFrame:
     """Pages holding rank and total rank after each step of both variants.
 
-    Every step is checkpointed, and each step's one-row summary is an
-    aggregate over that checkpoint, so the trace costs one extra scan of the
-    rank vector per step.
+    Each step's totals are taken where its ranks are worked out, so no ranks are stored.
     """
     links = load_link_lines(spark, base)
     graph = PR.prepare_graph(links)
-    n = graph.n
-    start = links.select(F.col("src").alias("id"), F.lit(1.0 / n if n else 0.0).alias("rank"))
-    summaries = []
+    start = graph.lines.agg(F.countDistinct("src").alias("pages"), (F.count("src") / F.lit(max(graph.n, 1))).alias("total"))
+    steps = spark.range(1, iterations + 1).select(F.col("id").cast("int").alias("step"))
+    result = None
     try:
         for variant in ("ideal", "taxation"):
-            summaries.append(
-                start.agg(
-                    F.countDistinct("id").alias("pages"),
-                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-                ).select(F.lit(variant).alias("variant"), F.lit(0).alias("step"), "pages", "total")
-            )
-
-            def keep(step, ranks, last=False, variant=variant):
-                ranks = ranks.checkpoint(eager=True)
-                summaries.append(
-                    ranks.agg(
-                        F.count(F.lit(1)).alias("pages"),
-                        F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-                    ).select(
-                        F.lit(variant).alias("variant"), F.lit(step).alias("step"), "pages", "total"
-                    )
-                )
-                return ranks
-
-            PR.run_ranks(graph, variant, iterations, keep=keep, whole=True)
-            if n == 0:
-                for step in range(1, iterations + 1):
-                    summaries.append(
-                        spark.range(1).select(
-                            F.lit(variant).alias("variant"),
-                            F.lit(step).alias("step"),
-                            F.lit(0).cast("bigint").alias("pages"),
-                            F.lit(0.0).alias("total"),
-                        )
-                    )
+            mass = steps.join(PR.rank_mass(graph, variant, iterations), "step", "left").fillna(0, ["pages", "total"])
+            rows = start.select(F.lit(0).alias("step"), "pages", "total").unionByName(mass)
+            rows = rows.select(F.lit(variant).alias("variant"), "step", "pages", "total")
+            result = rows if result is None else result.unionByName(rows)
     finally:
         graph.release()
-    result = summaries[0]
-    for frame in summaries[1:]:
-        result = result.unionByName(frame)
-    return result.select(
-        "variant", F.col("step").cast("int"), F.col("pages").cast("bigint"), "total"
-    )
+    return result
 
 
 def rank_variant_compare(spark: SparkSession, base: str) -> DataFrame:
