@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.converged import graph_page_ids, iterate, merged_edges
+from linkrank.operators.converged import graph_page_ids, iterate, merged_edges, merged_lists
 from linkrank.operators.fanout import split_edges
 from linkrank.operators.pagerank import BETA
 from linkrank.session import stored
@@ -35,7 +35,7 @@ def store_first_ranks(links: DataFrame, table_dir: str, beta: float = BETA) -> N
     base = table.versions.write(line_rows(links), "base")
     lines = lines_of(links.sparkSession.read.schema(LINK_LIST).parquet(base))
     pages = graph_page_ids(lines).withColumn("s", F.lit(1.0))
-    ranks = iterate(merged_edges(lines), pages, beta, NEGLIGIBLE).withColumn("residual", F.lit(0.0))
+    ranks = iterate(merged_lists(lines), pages, beta, NEGLIGIBLE).withColumn("residual", F.lit(0.0))
     table.versions.publish({"base": [base], "changes": [], "ranks": table.versions.write(ranks, "ranks"), "lines": lines.count()})
 
 
