@@ -60,18 +60,28 @@ def problem(value: Column) -> Column:
     )
 
 
+def is_plain(value: Column) -> Column:
+    """True for nearly all lines: digits, a colon, and digits parted by single spaces, no number of over 18 digits.
+
+    Such a line parses in any case, and with far less work.
+    """
+    return value.rlike(r"^[0-9]+:[0-9 ]*\z") & ~value.rlike("[0-9]{19}")
+
+
 def checked(value: Column) -> Column:
     """True for a line that parses; evaluating it fails the job on any other."""
-    reason = problem(value)
+    reason = F.when(~is_plain(value), problem(value))
     complaint = F.concat(F.lit("unparsable link line ("), reason, F.lit("): "), value)
     return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(complaint).cast("boolean"))
 
 
 def parsed_source(value: Column) -> Column:
     """The line's source id, null if it has none."""
-    return source_text(value).try_cast("bigint")
+    plain = F.substring_index(value, ":", 1).try_cast("bigint")
+    return F.when(is_plain(value), plain).otherwise(source_text(value).try_cast("bigint"))
 
 
 def parsed_destinations(value: Column) -> Column:
     """Destination ids in written order, repeats and self links kept."""
-    return F.transform(destination_tokens(value), lambda t: t.try_cast("bigint"))
+    plain = F.array_compact(F.split(F.trim(F.substring_index(value, ":", -1)), " ").try_cast("array<bigint>"))
+    return F.when(is_plain(value), plain).otherwise(F.transform(destination_tokens(value), lambda t: t.try_cast("bigint")))

@@ -17,9 +17,10 @@ GOOD = [
     ("9::2", 9, []),
     ("+10: -1 007", 10, [-1, 7]),
     ("12: 5\r", 12, [5]),
+    ("13: 0000000000000000000014  15 ", 13, [14, 15]),
 ]
 
-BAD = ["", ":", "a: 1", "1 2 3", "1: 2,3", "1: 2.0", "1: 9223372036854775808", "   "]
+BAD = ["", ":", "a: 1", "1 2 3", "1: 2,3", "1: 2.0", "1: 9223372036854775808", "   ", "1: 2\u2028"]
 
 
 def test_parse_cases(spark):
