@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from pathlib import Path
 
 from linkrank.operators.changes import lists_at_fetch
 from linkrank.operators.cores import link_cores
@@ -55,3 +56,14 @@ def test_lists_at_fetch_equal_a_plain_search(spark):
             count = sum(written) if written else None
         wanted.append((fetch, page, when, last and last[1], count))
     assert sorted(map(tuple, got.collect())) == wanted
+
+
+def test_cores_of_many_steps_and_blocks_move_little(spark):
+    # A long chain loses one page at each end a step, and its ends are in other blocks.
+    lines = [(i, [i + 1]) for i in range(40)] + [(i, [100, 101, 102, 103]) for i in range(100, 104)] + [(-5, [100])]
+    links = spark.createDataFrame(lines, "src bigint, dsts array<bigint>")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*"))
+    found = link_cores(links, block_neighbours=3).collect()
+    assert {r.id: r.core for r in found} == peeled(lines)
+    assert len(set(folder.glob("*")) - before) < 12  # several steps are taken before anything is stored
